@@ -232,3 +232,117 @@ def fact_work_orders(spark, source: str) -> DataFrame:
 def fact_invoice_lines(spark, source: str) -> DataFrame:
     """Invoice-line fact of the quality model."""
     return fact_invoice_lines_df(ErpSource(spark, source))
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+# The same facts written as plain SQL over the raw tables, for testing the
+# DataFrame plans against an independent engine.
+
+
+def _sql_int(x: str, empty: str) -> str:
+    t = f"trim({x})"
+    return (
+        f"(CASE WHEN {t} = '' THEN {empty} "
+        f"WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) END)"
+    )
+
+
+def _sql_cost(x: str) -> str:
+    t = f"trim(translate({x}, ',.', '.'))"
+    return (
+        f"(CASE WHEN {t} = '' THEN CAST(0 AS DECIMAL(18,4)) "
+        f"WHEN regexp_full_match({t}, '-?[0-9]+([.][0-9]+)?') THEN TRY_CAST({t} AS DECIMAL(18,4)) END)"
+    )
+
+
+_SQL_PRODUCTION_ORDER = "work_order_no IS NOT NULL AND lower(substr(work_order_no, 1, 1)) <> 'e'"
+_SQL_SEGMENT_OK = "upper(rtrim(segment)) <> 'MATERIAL DE CLIENTE'"
+
+NC_FACT_SQL = f"""
+WITH nc AS (SELECT * FROM nonconformities WHERE company_id = 1),
+wo AS (SELECT work_order_id, quote_line_guid FROM work_orders WHERE company_id = 1),
+ql AS (SELECT quote_line_guid, quote_id, segment FROM quote_lines WHERE company_id = 1 AND {_SQL_SEGMENT_OK}),
+q AS (SELECT quote_id, customer_id, customer_name FROM quotes WHERE company_id = 1),
+base AS (
+  SELECT nc.*, ql.segment, q.customer_id, q.customer_name,
+    CASE WHEN nc.verified_ts >= nc.concluded_ts THEN nc.verified_ts ELSE nc.concluded_ts END AS closing_ts,
+    CASE WHEN nc.opened_ts < TIMESTAMP '2023-06-01' THEN 'PFMEA' ELSE 'GUT' END AS methodology,
+    CAST({_sql_int('score1_text', '0')} AS BIGINT) * CAST({_sql_int('score2_text', '0')} AS BIGINT)
+      * CAST({_sql_int('score3_text', '0')} AS BIGINT) AS risk_score
+  FROM nc JOIN wo ON nc.work_order_id = wo.work_order_id
+  JOIN ql ON wo.quote_line_guid = ql.quote_line_guid
+  LEFT JOIN q ON ql.quote_id = q.quote_id
+)
+SELECT nc_id, segment, customer_id, customer_name, family, work_order_label, phase,
+  CAST(opened_ts AS DATE) AS opened_date,
+  CAST(CASE WHEN concluded_ts IS NOT NULL THEN 1 ELSE 0 END AS INTEGER) AS concluded,
+  CAST(closing_ts AS DATE) AS closed_date,
+  CAST(CAST(closing_ts + INTERVAL 12 HOUR AS DATE) - CAST(opened_ts + INTERVAL 12 HOUR AS DATE) AS INTEGER)
+    AS resolution_days,
+  methodology,
+  {_sql_int('score1_text', 'NULL')} AS score1,
+  {_sql_int('score2_text', 'NULL')} AS score2,
+  {_sql_int('score3_text', 'NULL')} AS score3,
+  risk_score,
+  CASE WHEN methodology = 'PFMEA' THEN
+    CASE WHEN risk_score <= 100 THEN 'Baixo' WHEN risk_score <= 500 THEN 'Moderado'
+         WHEN risk_score <= 1000 THEN 'Alto' END
+  ELSE
+    CASE WHEN risk_score <= 50 THEN 'Baixo' WHEN risk_score <= 100 THEN 'Moderado'
+         WHEN risk_score <= 125 THEN 'Alto' END
+  END AS risk_band,
+  {_sql_cost('cost_text')} AS cost
+FROM base
+"""
+
+WORK_ORDER_FACT_SQL = f"""
+WITH te AS (SELECT step_id, entry_ts FROM time_entries WHERE company_id = 1),
+ps AS (SELECT step_id, work_order_id FROM process_steps WHERE company_id = 1),
+wo AS (SELECT work_order_id, work_order_no, title, quote_line_guid FROM work_orders
+       WHERE company_id = 1 AND {_SQL_PRODUCTION_ORDER}),
+ql AS (SELECT quote_line_guid, quote_id, segment FROM quote_lines WHERE company_id = 1 AND {_SQL_SEGMENT_OK}),
+q AS (SELECT quote_id, customer_id, customer_name FROM quotes WHERE company_id = 1)
+SELECT {_sql_int('wo.work_order_no', '0')} AS work_order_num, wo.title, ql.segment, q.customer_id,
+  q.customer_name, min(CAST(te.entry_ts AS DATE)) AS first_entry_date
+FROM te JOIN ps ON te.step_id = ps.step_id
+JOIN wo ON ps.work_order_id = wo.work_order_id
+JOIN ql ON wo.quote_line_guid = ql.quote_line_guid
+JOIN q ON ql.quote_id = q.quote_id
+GROUP BY ALL
+ORDER BY work_order_num DESC NULLS LAST
+"""
+
+INVOICE_FACT_SQL = f"""
+WITH il AS (SELECT * FROM invoice_lines WHERE company_id = 1),
+inv AS (SELECT * FROM invoices WHERE company_id = 1 AND rtrim(payment_terms) <> ''
+        AND invoice_no NOT IN (SELECT referenced_invoice_no FROM invoice_refs WHERE company_id = 1)),
+ql AS (SELECT * FROM quote_lines WHERE company_id = 1),
+wq AS (SELECT quote_id FROM quotes WHERE company_id = 1 AND upper(rtrim(stage)) = 'GANHOU' AND status = 1),
+wo AS (SELECT * FROM work_orders WHERE company_id = 1),
+pwo AS (SELECT * FROM wo WHERE {_SQL_PRODUCTION_ORDER}),
+bo AS (SELECT invoice_no, min(billing_order_id) AS billing_order_id FROM billing_orders
+       WHERE company_id = 1 AND status = 1 GROUP BY invoice_no),
+wo_fb AS (SELECT item_code, arg_min(work_order_no, work_order_id) AS fb_no FROM pwo GROUP BY item_code),
+ql_fb AS (SELECT item_code, arg_min_null(qty, quote_line_guid) AS fb_qty,
+          arg_min_null(qty_billed, quote_line_guid) AS fb_billed FROM ql GROUP BY item_code),
+j AS (
+  SELECT il.*, inv.issued_ts, inv.cancelled, inv.status_text, inv.cfop, inv.inbound, inv.outbound,
+    coalesce(pwo.work_order_no, wo_fb.fb_no) AS wo_no,
+    coalesce(ql.qty, ql_fb.fb_qty) AS q_qty, coalesce(ql.qty_billed, ql_fb.fb_billed) AS q_billed,
+    bo.billing_order_id
+  FROM il JOIN inv ON il.invoice_no = inv.invoice_no
+  LEFT JOIN ql ON il.quote_line_guid = ql.quote_line_guid
+  LEFT JOIN wq ON ql.quote_id = wq.quote_id
+  LEFT JOIN pwo ON il.quote_line_guid = pwo.quote_line_guid
+  LEFT JOIN bo ON il.invoice_no = bo.invoice_no
+  LEFT JOIN wo_fb ON il.item_code = wo_fb.item_code
+  LEFT JOIN ql_fb ON il.item_code = ql_fb.item_code
+  WHERE il.item_code IN (SELECT item_code FROM wo)
+)
+SELECT invoice_no, CAST(issued_ts AS DATE) AS issued_date, cancelled, status_text, cfop, inbound, outbound,
+  item_code, wo_no AS work_order_no, product, qty, unit,
+  CAST(amount + tax_amount AS DECIMAL(19,2)) AS line_value, billing_order_id,
+  q_billed AS quote_qty_billed, q_qty AS quote_qty,
+  CAST(CASE WHEN q_qty - q_billed < 0 THEN 0 ELSE q_qty - q_billed END AS DECIMAL(19,2)) AS quote_qty_unbilled
+FROM j
+"""

@@ -28,6 +28,7 @@ from qualimetry.functions.measures import (
 from qualimetry.functions.text import norm_key, parse_int_text
 from qualimetry.operators.filters import filter_period, filter_segments
 from qualimetry.plans.dimensions import fact_date_bounds
+from qualimetry.plans.facts import INVOICE_FACT_SQL, NC_FACT_SQL, WORK_ORDER_FACT_SQL, _sql_int
 from qualimetry.plans.model import QualityModel, model_for
 
 DEFAULT_SEGMENTS = ("CALDEIRARIA PESADA", "USINAGEM")
@@ -279,3 +280,150 @@ def opened_closed_series_df(model: QualityModel, grain: str = "month") -> DataFr
 def opened_closed_series(spark: SparkSession, source: str, grain: str = "month") -> DataFrame:
     """Monthly series of NCs opened and closed, every calendar month kept."""
     return opened_closed_series_df(model_for(spark, source), grain)
+
+
+# --- reference SQL (DuckDB) -------------------------------------------------
+
+_FACTS_SQL = f"""nc AS ({NC_FACT_SQL}),
+wof AS ({WORK_ORDER_FACT_SQL}),
+inv AS (SELECT *, {_sql_int('work_order_no', '0')} AS work_order_num FROM ({INVOICE_FACT_SQL}))"""
+
+_RATIO_SQL = """CASE WHEN cost IS NULL THEN 0.0
+  WHEN revenue IS NULL OR revenue = 0 THEN
+    CASE WHEN cost > 0 THEN CAST('Infinity' AS DOUBLE) WHEN cost < 0 THEN CAST('-Infinity' AS DOUBLE)
+         ELSE CAST('NaN' AS DOUBLE) END
+  ELSE CAST(cost AS DOUBLE) / CAST(revenue AS DOUBLE) END"""
+
+
+def _measures_sql(keys: list[tuple[str, str, str, str]], link: str | None = None) -> str:
+    """Measures per key; ``keys`` holds (name, N expression, C expression, I expression)."""
+    names = [k[0] for k in keys]
+
+    def sel(i):
+        return ", ".join(f"{k[i]} AS {k[0]}" for k in keys)
+
+    def grp():
+        return "GROUP BY ALL" if names else ""
+
+    inv_from = "inv"
+    if link:
+        link_expr = "upper(rtrim(segment))" if link == "segment" else link
+        inv_from = (
+            f"(SELECT inv.*, p.{link} AS linked_{link} FROM inv LEFT JOIN "
+            f"(SELECT DISTINCT work_order_num, {link_expr} AS {link} FROM wof WHERE work_order_num IS NOT NULL) p "
+            f"ON inv.work_order_num = p.work_order_num)"
+        )
+    n_sel, c_sel, i_sel = (sel(1) + ", ") if keys else "", (sel(2) + ", ") if keys else "", (sel(3) + ", ") if keys else ""
+    gut = "methodology = 'GUT' AND concluded = 1"
+    body = f"""WITH {_FACTS_SQL},
+n AS (SELECT {n_sel} count(*) AS n, sum(cost) AS cost,
+  count(*) FILTER (WHERE cost IS NOT NULL AND cost <> 0) AS rework,
+  avg(score1) FILTER (WHERE {gut}) AS sev, avg(score2) FILTER (WHERE {gut}) AS urg,
+  avg(score3) FILTER (WHERE {gut}) AS trend, count(*) FILTER (WHERE concluded = 0) AS open
+  FROM nc {grp()}),
+c AS (SELECT {c_sel} count(*) AS closed FROM nc {grp()}),
+i AS (SELECT {i_sel} sum(line_value) AS revenue FROM {inv_from} {grp()})"""
+    if names:
+        cols = ", ".join(names)
+
+        def on(t):
+            return " AND ".join(f"{t}.{k} IS NOT DISTINCT FROM keys.{k}" for k in names)
+
+        body += f""",
+keys AS (SELECT {cols} FROM n UNION SELECT {cols} FROM c UNION SELECT {cols} FROM i),
+m AS (SELECT {', '.join('keys.' + k for k in names)}, n.n, n.cost, n.rework, n.sev, n.urg, n.trend, n.open,
+  c.closed, i.revenue FROM keys LEFT JOIN n ON {on('n')} LEFT JOIN c ON {on('c')} LEFT JOIN i ON {on('i')})"""
+    else:
+        body += """,
+m AS (SELECT * FROM n, c, i)"""
+    return body + f"""
+SELECT {''.join(k + ', ' for k in names)}CAST(nullif(n, 0) AS BIGINT) AS nc_count,
+  CAST(coalesce(n, 0) AS BIGINT) AS nc_count_card,
+  CAST(cost AS DECIMAL(28,4)) AS total_cost, CAST(revenue AS DECIMAL(29,2)) AS total_revenue,
+  CAST(nullif(rework, 0) AS BIGINT) AS rework_count,
+  {_RATIO_SQL} AS rework_cost_to_revenue,
+  coalesce(CAST(nullif(rework, 0) AS DOUBLE) / nullif(n, 0), 0.0) AS rework_share,
+  coalesce(sev, 0.0) AS avg_severity, coalesce(urg, 0.0) AS avg_urgency, coalesce(trend, 0.0) AS avg_trend,
+  CAST(coalesce(open, 0) AS BIGINT) AS open_count, CAST(nullif(closed, 0) AS BIGINT) AS closed_count
+FROM m"""
+
+
+def _month(c: str) -> str:
+    return f"CAST(date_trunc('month', {c}) AS DATE)"
+
+
+KPI_SUMMARY_SQL = _measures_sql([])
+KPI_BY_SEGMENT_SQL = _measures_sql(
+    [("segment", "upper(rtrim(segment))", "upper(rtrim(segment))", "linked_segment")], link="segment"
+)
+KPI_BY_CUSTOMER_SQL = _measures_sql(
+    [("customer_id", "customer_id", "customer_id", "linked_customer_id")], link="customer_id"
+)
+KPI_BY_MONTH_SQL = _measures_sql(
+    [("month_start", _month("opened_date"), _month("closed_date"), _month("issued_date"))]
+)
+KPI_BY_SEGMENT_MONTH_SQL = _measures_sql(
+    [
+        ("segment", "upper(rtrim(segment))", "upper(rtrim(segment))", "linked_segment"),
+        ("month_start", _month("opened_date"), _month("closed_date"), _month("issued_date")),
+    ],
+    link="segment",
+)
+
+SEGMENT_NC_2023_SQL = f"""WITH nc AS ({NC_FACT_SQL})
+SELECT upper(rtrim(segment)) AS segment, count(*) AS opened_2023,
+  count(*) FILTER (WHERE concluded = 0) AS still_open, CAST(sum(cost) AS DECIMAL(28,4)) AS cost
+FROM nc WHERE opened_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'
+GROUP BY 1"""
+
+KPI_ROLLUP_SEGMENT_CUSTOMER_SQL = f"""WITH nc AS (SELECT *, upper(rtrim(segment)) AS seg FROM ({NC_FACT_SQL}))
+SELECT 'segment_customer' AS level, seg AS segment, customer_id, count(*) AS nc_count,
+  CAST(sum(cost) AS DECIMAL(28,4)) AS total_cost,
+  count(*) FILTER (WHERE cost IS NOT NULL AND cost <> 0) AS rework_count,
+  count(*) FILTER (WHERE concluded = 0) AS open_count
+FROM nc GROUP BY seg, customer_id
+UNION ALL
+SELECT 'segment', seg, CAST(NULL AS BIGINT), count(*), CAST(sum(cost) AS DECIMAL(28,4)),
+  count(*) FILTER (WHERE cost IS NOT NULL AND cost <> 0), count(*) FILTER (WHERE concluded = 0)
+FROM nc GROUP BY seg
+UNION ALL
+SELECT 'total', CAST(NULL AS VARCHAR), CAST(NULL AS BIGINT), count(*), CAST(sum(cost) AS DECIMAL(28,4)),
+  count(*) FILTER (WHERE cost IS NOT NULL AND cost <> 0), count(*) FILTER (WHERE concluded = 0)
+FROM nc"""
+
+_BOUNDS_SQL = """bounds AS (
+  SELECT min(lo) AS lo, max(hi) AS hi FROM (
+    SELECT least(opened_date, closed_date) AS lo, greatest(opened_date, closed_date) AS hi FROM nc
+    UNION ALL SELECT issued_date, issued_date FROM inv
+    UNION ALL SELECT first_entry_date, first_entry_date FROM wof))"""
+
+DIM_CALENDAR_SQL = f"""WITH {_FACTS_SQL}, {_BOUNDS_SQL},
+days AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM bounds
+         WHERE lo IS NOT NULL)
+SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+  CAST(date_trunc('month', date) AS DATE) AS month_start, CAST(quarter(date) AS INTEGER) AS quarter
+FROM days"""
+
+OPENED_CLOSED_SERIES_SQL = f"""WITH {_FACTS_SQL}, {_BOUNDS_SQL},
+months AS (SELECT CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi),
+           INTERVAL 1 MONTH)) AS DATE) AS month_start FROM bounds WHERE lo IS NOT NULL),
+o AS (SELECT {_month('opened_date')} AS m, count(*) AS k FROM nc WHERE opened_date IS NOT NULL GROUP BY 1),
+c AS (SELECT {_month('closed_date')} AS m, count(*) AS k FROM nc WHERE closed_date IS NOT NULL GROUP BY 1)
+SELECT months.month_start, o.k AS opened_count, c.k AS closed_count
+FROM months LEFT JOIN o ON o.m = months.month_start LEFT JOIN c ON c.m = months.month_start"""
+
+_SLICE_TAIL = """SELECT 'nonconformities' AS fact, count(*) AS rows, CAST(sum(cost) AS DECIMAL(38,4)) AS total FROM snc
+UNION ALL SELECT 'work_orders', count(*), CAST(NULL AS DECIMAL(38,4)) FROM swo
+UNION ALL SELECT 'invoice_lines', count(*), CAST(sum(line_value) AS DECIMAL(38,4)) FROM sinv"""
+
+SLICE_BY_SEGMENT_SQL = f"""WITH {_FACTS_SQL},
+snc AS (SELECT * FROM nc WHERE upper(rtrim(segment)) IN ('CALDEIRARIA PESADA', 'USINAGEM')),
+swo AS (SELECT * FROM wof WHERE upper(rtrim(segment)) IN ('CALDEIRARIA PESADA', 'USINAGEM')),
+sinv AS (SELECT * FROM inv WHERE work_order_num IN (SELECT work_order_num FROM swo))
+{_SLICE_TAIL}"""
+
+SLICE_BY_PERIOD_SQL = f"""WITH {_FACTS_SQL},
+snc AS (SELECT * FROM nc WHERE opened_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'),
+swo AS (SELECT * FROM wof WHERE first_entry_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31'),
+sinv AS (SELECT * FROM inv WHERE issued_date BETWEEN DATE '2023-01-01' AND DATE '2023-12-31')
+{_SLICE_TAIL}"""

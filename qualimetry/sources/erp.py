@@ -169,3 +169,10 @@ def ingest_erp_extract(spark: SparkSession, source: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) for the per-company load counts.
+INGEST_ERP_EXTRACT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, company_id, count(*) AS rows FROM {name} GROUP BY company_id"
+    for name in ERP_SCHEMAS
+)
