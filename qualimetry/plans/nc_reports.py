@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qualimetry.functions.dates import month_start
 from qualimetry.functions.measures import is_rework
 from qualimetry.functions.text import is_bad_cost_text, is_bad_score_text, norm_key
+from qualimetry.operators.joins import join_null_safe
 from qualimetry.operators.ranking import exact_median_by
 from qualimetry.plans.facts import NC_FACT_SQL
 from qualimetry.plans.model import model_for
@@ -239,7 +240,7 @@ def rolling_rework_share_3m(spark: SparkSession, source: str) -> DataFrame:
     )
     span = monthly.groupBy("segment").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
     months = span.select("segment", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
-    filled = months.join(monthly, ["segment", "month_start"], "left").withColumn(
+    filled = join_null_safe(months, monthly, ["segment", "month_start"], "left").withColumn(
         "__idx", F.year("month_start") * 12 + F.month("month_start")
     )
     w = Window.partitionBy("segment").orderBy("__idx").rangeBetween(-2, 0)
