@@ -146,23 +146,18 @@ def _line_key(guid: str) -> F.Column:
     return F.coalesce(F.col(guid), spread)
 
 
-def fact_invoice_lines_df(src: ErpSource) -> DataFrame:
-    """Invoice-line fact: billed lines of items made in-house, with value and billing progress.
+def eligible_invoice_lines(src: ErpSource) -> DataFrame:
+    """Invoice lines before the multiplying joins, each source row once.
 
     Lines are kept when their item has a work order and their invoice has
-    payment terms and is not referenced as returned. Each line is then
-    multiplied by its quote line, its won current quote versions and the
-    production work orders of the same quote line, as the left joins of the
-    extraction do; lookups by item fill what the links leave empty.
+    payment terms and is not referenced as returned; they carry the header
+    fields, the billing order and the per-item fallbacks.
     """
     cfg = src.config
-    work_orders = src.company("work_orders")
-    quote_lines = src.company("quote_lines")
     is_prod = is_production_order("work_order_no", cfg.structural_prefix)
-
     # One row per item with a work order: membership plus both fallbacks.
-    items = item_work_order_lookup(work_orders, is_prod).join(
-        item_quote_line_lookup(quote_lines), "item_code", "left"
+    items = item_work_order_lookup(src.company("work_orders"), is_prod).join(
+        item_quote_line_lookup(src.company("quote_lines")), "item_code", "left"
     )
     headers = null_aware_not_in(
         filter_payment_terms(src.company("invoices")),
@@ -170,14 +165,26 @@ def fact_invoice_lines_df(src: ErpSource) -> DataFrame:
         src.company("invoice_refs"),
         "referenced_invoice_no",
     ).join(first_billing_order(src.company("billing_orders"), cfg.active_billing), "invoice_no", "left")
-
-    lines = (
+    return (
         src.company("invoice_lines")
         .select("invoice_no", "item_code", "product", "qty", "unit", "amount", "tax_amount", "quote_line_guid")
         .join(items, "item_code", "inner")
         .join(headers, "invoice_no", "inner")
-        .withColumn("__line_key", _line_key("quote_line_guid"))
     )
+
+
+def fact_invoice_lines_df(src: ErpSource) -> DataFrame:
+    """Invoice-line fact: billed lines of items made in-house, with value and billing progress.
+
+    Each eligible line is multiplied by its quote line, its won current quote
+    versions and the production work orders of the same quote line, as the
+    left joins of the extraction do; lookups by item fill what the links
+    leave empty.
+    """
+    cfg = src.config
+    work_orders = src.company("work_orders")
+    quote_lines = src.company("quote_lines")
+    lines = eligible_invoice_lines(src).withColumn("__line_key", _line_key("quote_line_guid"))
     linked_ql = quote_lines.select(
         F.col("quote_line_guid").alias("__line_key"),
         F.col("quote_id").alias("__quote_id"),
