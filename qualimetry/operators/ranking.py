@@ -32,3 +32,28 @@ def exact_median_by(df: DataFrame, keys: list[str], value: str, out: str = "medi
             (F.max(F.when(hit(lo_rank), F.col(value))) + F.max(F.when(hit(hi_rank), F.col(value)))) / 2.0
         ).alias(out)
     )
+
+
+def exact_quantiles_by(
+    df: DataFrame, keys: list[str], value: str, fractions: dict[str, float], weight: str | None = None
+) -> DataFrame:
+    """Per group: ``n`` and, for each name -> q, the value at rank ceil(q * n) of the sorted values.
+
+    Works on a (group, value, count) table like ``exact_median_by``, so it is
+    exact and never holds a whole group in one task. With ``weight`` each row
+    stands for that many occurrences of its value (a table already counted).
+    """
+    k = F.sum(weight) if weight else F.count(F.lit(1))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(k.alias("__k"))
+    w = Window.partitionBy(*keys).orderBy(value)
+    ranked = counts.select(
+        *keys, value, "__k",
+        F.sum("__k").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("__upto"),
+        F.sum("__k").over(Window.partitionBy(*keys)).alias("__n"),
+    )
+    aggs = [F.max("__n").alias("n")]
+    for name, q in fractions.items():
+        rank = F.greatest(F.ceil(F.col("__n") * F.lit(q)), F.lit(1))
+        hit = (F.col("__upto") - F.col("__k") < rank) & (F.col("__upto") >= rank)
+        aggs.append(F.max(F.when(hit, F.col(value))).alias(name))
+    return ranked.groupBy(*keys).agg(*aggs)
