@@ -82,7 +82,7 @@ def fact_nonconformities_df(src: ErpSource, ncs: DataFrame | None = None) -> Dat
     )
 
 
-def production_chain_first_entry(src: ErpSource) -> DataFrame:
+def production_chain_first_entry(src: ErpSource, entries: DataFrame | None = None) -> DataFrame:
     """Earliest booking per production work order, with its commercial context.
 
     Time entries are reduced to one row per step (earliest entry time) before
@@ -90,9 +90,8 @@ def production_chain_first_entry(src: ErpSource) -> DataFrame:
     partial aggregate collapses it inside each map task, so no join or
     shuffle partition ever sees the hot key's rows.
     """
-    first_per_step = (
-        src.company("time_entries").groupBy("step_id").agg(F.min("entry_ts").alias("first_entry_ts"))
-    )
+    bookings = src.company("time_entries") if entries is None else entries
+    first_per_step = bookings.groupBy("step_id").agg(F.min("entry_ts").alias("first_entry_ts"))
     steps = src.company("process_steps").select("step_id", "work_order_id")
     wo = filter_non_structural(src.company("work_orders"), src.config).select(
         "work_order_id", "work_order_no", "title", "quote_line_guid"
@@ -109,16 +108,17 @@ def production_chain_first_entry(src: ErpSource) -> DataFrame:
     )
 
 
-def fact_work_orders_df(src: ErpSource, sort: bool = True) -> DataFrame:
+def fact_work_orders_df(src: ErpSource, sort: bool = True, entries: DataFrame | None = None) -> DataFrame:
     """Work-order fact: one row per (number, title, segment, customer) with the first entry date.
 
     The number is read as an integer, so ``007`` and ``7`` merge; a number
     that is not an integer becomes NULL and forms its own group. Sorted by
     number descending, NULLs last, unless ``sort`` is false (for consumers that
     aggregate or store it, where the range shuffle would be wasted).
+    ``entries`` replaces the company's time entries (a batch of them).
     """
     fact = (
-        production_chain_first_entry(src)
+        production_chain_first_entry(src, entries)
         .groupBy(
             parse_int_text("work_order_no").alias("work_order_num"),
             "title",
