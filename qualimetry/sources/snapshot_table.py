@@ -120,6 +120,13 @@ class SnapshotTable:
         write_id, parts = self._write(df, part_value)
         return self._commit([(write_id, p) for p in parts], df.schema, label)
 
+    def append(self, df: DataFrame, label: str | None = None, part_value: F.Column | None = None) -> int:
+        """Add the rows of ``df`` to the table in one commit."""
+        current = self.snapshot()
+        write_id, parts = self._write(df, part_value)
+        kept = [] if current is None else list(current.parts)
+        return self._commit(kept + [(write_id, p) for p in parts], df.schema, label)
+
     def replace_parts(self, df: DataFrame, part_value: F.Column, parts: list[str | None], label: str | None = None) -> int:
         """Replace exactly the listed parts by the rows of ``df`` (which must lie in them); keep the others."""
         current = self.snapshot()
