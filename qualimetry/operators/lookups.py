@@ -16,16 +16,18 @@ def null_aware_not_in(df: DataFrame, column: str, values: DataFrame, value_colum
     """Rows of ``df`` whose ``column`` is NOT IN the ``value_column`` list, with SQL NULL logic.
 
     One NULL in the list rejects every row; a NULL in ``column`` passes only
-    when the list is empty. The list is joined with a plain (shuffled or
-    broadcast, by size) anti join; the NULL rules need only two scalar
-    subqueries that each return one bit, so nothing large is broadcast.
+    when the list is empty. Both rules depend on two numbers about the list
+    (does it hold a NULL, is it empty), computed first by one small
+    aggregate; the rows themselves go through a plain anti join, shuffled or
+    broadcast by size. Nothing large is broadcast or collected.
     """
     v = F.col(value_column)
-    list_has_null = values.where(v.isNull()).exists()
-    list_is_empty = ~values.exists()
+    summary = values.agg(F.max(v.isNull().cast("int")).alias("has_null"), F.count(F.lit(1)).alias("n")).first()
+    if summary["has_null"] == 1:
+        return df.limit(0)
     keyed = values.where(v.isNotNull()).select(v.alias("__value"))
     kept = df.join(keyed, df[column] == keyed["__value"], "left_anti")
-    return kept.where(~list_has_null & (F.col(column).isNotNull() | list_is_empty))
+    return kept if summary["n"] == 0 else kept.where(F.col(column).isNotNull())
 
 
 def first_billing_order(billing_orders: DataFrame, active_status: int) -> DataFrame:

@@ -146,10 +146,15 @@ def measures_by(
     (number, link) pairs, so the join sees one row per number, not per line.
     """
     keys = list(nc_keys)
-    parts = [
-        n.groupBy(*[e.alias(k) for k, e in nc_keys.items()]).agg(*nc_partials()),
-        c.groupBy(*[e.alias(k) for k, e in closed_keys.items()]).agg(*closed_partials()),
-    ]
+    same_rows = c is n and {k: str(e) for k, e in closed_keys.items()} == {k: str(e) for k, e in nc_keys.items()}
+    if same_rows:
+        # N and C are the same rows under the same keys: one pass gives both.
+        parts = [n.groupBy(*[e.alias(k) for k, e in nc_keys.items()]).agg(*nc_partials(), *closed_partials())]
+    else:
+        parts = [
+            n.groupBy(*[e.alias(k) for k, e in nc_keys.items()]).agg(*nc_partials()),
+            c.groupBy(*[e.alias(k) for k, e in closed_keys.items()]).agg(*closed_partials()),
+        ]
     if link is None:
         parts.append(i.groupBy(*[e.alias(k) for k, e in invoice_keys.items()]).agg(*revenue_partials()))
     else:
