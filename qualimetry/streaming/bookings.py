@@ -93,9 +93,13 @@ def step_context(spark: SparkSession, steps: DataFrame, work_orders: DataFrame,
     """Per step id seen in either company: the company step's work order, or the reason it has none."""
     cid = config.company_id
     own = steps.where(F.col("company_id") == cid).select("step_id", "seq", "workstation", "work_order_id")
-    other = steps.where(F.col("company_id") != cid).select("step_id").distinct().withColumn("__other", F.lit(True))
     wo = work_orders.where(F.col("company_id") == cid).select("work_order_id", "work_order_no", F.lit(True).alias("__wo"))
-    return own.join(wo, "work_order_id", "left").join(other, "step_id", "full")
+    # Step ids of the other company only; step ids do not repeat across companies.
+    other = (
+        steps.where(F.col("company_id") != cid).select("step_id").distinct()
+        .join(own.select("step_id"), "step_id", "left_anti").withColumn("__other", F.lit(True))
+    )
+    return own.join(wo, "work_order_id", "left").unionByName(other, allowMissingColumns=True)
 
 
 def stream_enrich(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame) -> DataFrame:
@@ -113,14 +117,12 @@ def stream_enrich(spark: SparkSession, folder: str, out: str, steps: DataFrame,
     tagged = joined.withColumn("reason", reason)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
         good = df.where(F.col("reason").isNull()).select(
             "entry_id", "entry_ts", "minutes", "operator_id", "step_id", "seq", "workstation", "work_order_id", "work_order_no"
         )
         bad = df.where(F.col("reason").isNotNull()).select("entry_id", "step_id", "reason")
         append_once(enriched, good, batch_id)
         append_once(quarantine, bad, batch_id)
-        df.unpersist()
 
     run_to_end(tagged, handle, f"{out}/_checkpoint")
     return enriched.read()
