@@ -10,7 +10,7 @@ cost of one partial-aggregated shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualimetry.functions.dates import month_start
@@ -53,12 +53,12 @@ def approx_booking_minutes_quantiles(spark: SparkSession, source: str) -> DataFr
 def approx_heavy_steps(spark: SparkSession, source: str, support: float = 0.01) -> DataFrame:
     """Steps holding at least ``support`` of all bookings, with their booking counts and share.
 
-    Counts are exact: one aggregate per step, with the total taken over the
-    per-step table.
+    Counts are exact: one aggregate per step, with the total a scalar
+    aggregate over the per-step table.
     """
     entries = unique_entries(ErpSource(spark, source).company("time_entries"))
     per_step = entries.groupBy("step_id").agg(F.count(F.lit(1)).alias("est_bookings"))
-    total = F.sum("est_bookings").over(Window.partitionBy())
+    total = per_step.agg(F.sum("est_bookings")).scalar()
     return (
         per_step.select("step_id", "est_bookings", (F.col("est_bookings") / total).alias("share"))
         .where(F.col("share") >= support)

@@ -12,6 +12,7 @@ from qualimetry.functions.measures import is_rework
 from qualimetry.functions.text import is_bad_cost_text, is_bad_score_text, norm_key
 from qualimetry.operators.joins import join_null_safe
 from qualimetry.operators.ranking import exact_median_by
+from qualimetry.operators.sessions import assign_sessions
 from qualimetry.plans.facts import NC_FACT_SQL
 from qualimetry.plans.model import model_for
 from qualimetry.sources.erp import ErpSource
@@ -157,19 +158,21 @@ def repeat_nc_work_orders(spark: SparkSession, source: str) -> DataFrame:
 
 
 def nc_recurrence_chains(spark: SparkSession, source: str, gap_days: int = 30) -> DataFrame:
-    """Chains of NCs of one family for one customer, each opened within ``gap_days`` of the previous."""
+    """Chains of NCs of one family for one customer, each opened within ``gap_days`` of the previous.
+
+    Chains are gap-based sessions over the opening date, assigned per
+    (customer, family, day) and stitched across days, so a customer with a
+    large share of all NCs is not ordered in one task.
+    """
     nc = (
         model_for(spark, source)
         .nc.where(F.col("customer_id").isNotNull() & F.col("family").isNotNull() & F.col("opened_date").isNotNull())
         .select("nc_id", "customer_id", "family", "opened_date")
         .distinct()
+        .withColumn("__opened", F.col("opened_date").cast("timestamp_ntz"))
     )
-    order = Window.partitionBy("customer_id", "family").orderBy("opened_date", "nc_id")
-    prev = F.lag("opened_date").over(order)
-    starts = nc.withColumn(
-        "__start", F.when(prev.isNull() | (F.datediff("opened_date", prev) > gap_days), 1).otherwise(0)
-    ).withColumn("__chain", F.sum("__start").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    chains = starts.groupBy("customer_id", "family", "__chain").agg(
+    chained = assign_sessions(nc, ["customer_id", "family"], "__opened", "nc_id", gap_days * 86400)
+    chains = chained.groupBy("customer_id", "family", "session_start").agg(
         F.min("opened_date").alias("chain_start"),
         F.max("opened_date").alias("chain_end"),
         F.count(F.lit(1)).alias("ncs"),

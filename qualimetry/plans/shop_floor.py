@@ -109,17 +109,23 @@ def orphan_time_entries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def step_skew_profile(spark: SparkSession, source: str, top: int = 20) -> DataFrame:
-    """The steps with the most bookings, their share and the cumulative share."""
+    """The steps with the most bookings, their share and the cumulative share.
+
+    The top steps come from a distributed top-k (each task keeps its best
+    ``top`` rows) and the total from a scalar aggregate, so no window runs
+    over all steps; the ranking window sees ``top`` rows only.
+    """
     src = ErpSource(spark, source)
     per_step = unique_entries(src.company("time_entries")).groupBy("step_id").agg(F.count(F.lit(1)).alias("entries"))
-    total = F.sum("entries").over(Window.partitionBy())
+    total = per_step.agg(F.sum("entries")).scalar()
+    top_steps = per_step.orderBy(F.desc("entries"), "step_id").limit(top)
     order = Window.orderBy(F.desc("entries"), "step_id")
-    ranked = per_step.select("step_id", "entries", (F.col("entries") / total).alias("share"), F.row_number().over(order).alias("rank"))
-    top_steps = ranked.where(F.col("rank") <= top)
     steps = src.company("process_steps").select("step_id", "work_order_id")
-    cum = F.sum("share").over(Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    share = F.col("entries") / total
     return top_steps.join(steps, "step_id", "left").select(
-        F.col("rank").cast("int").alias("rank"), "step_id", "work_order_id", "entries", "share", cum.alias("cumulative_share")
+        F.row_number().over(order).cast("int").alias("rank"), "step_id", "work_order_id", "entries",
+        share.alias("share"),
+        F.sum(share).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cumulative_share"),
     )
 
 
