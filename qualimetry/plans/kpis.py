@@ -218,6 +218,23 @@ def kpi_by_segment_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def kpi_by_customer_month(spark: SparkSession, source: str) -> DataFrame:
+    """The twelve measures per (customer id, month): the customer drill-down under the period filter.
+
+    Months follow each set's own date (opening, closing, issue); revenue
+    reaches customers through the work-order fact's (number, customer) pairs.
+    """
+    model = model_for(spark, source)
+    n, c, i = measure_sets(model)
+    return measures_by(
+        model, n, c, i,
+        {"customer_id": F.col("customer_id"), "month_start": month_start("opened_date")},
+        {"customer_id": F.col("customer_id"), "month_start": month_start("closed_date")},
+        {"customer_id": F.lit(None), "month_start": month_start("issued_date")},
+        link="customer_id",
+    )
+
+
 # --- NC-only summaries ------------------------------------------------------
 
 
@@ -367,6 +384,13 @@ KPI_BY_CUSTOMER_SQL = _measures_sql(
 KPI_BY_MONTH_SQL = _measures_sql(
     [("month_start", _month("opened_date"), _month("closed_date"), _month("issued_date"))]
 )
+KPI_BY_CUSTOMER_MONTH_SQL = _measures_sql(
+    [
+        ("customer_id", "customer_id", "customer_id", "linked_customer_id"),
+        ("month_start", _month("opened_date"), _month("closed_date"), _month("issued_date")),
+    ],
+    link="customer_id",
+)
 KPI_BY_SEGMENT_MONTH_SQL = _measures_sql(
     [
         ("segment", "upper(rtrim(segment))", "upper(rtrim(segment))", "linked_segment"),
