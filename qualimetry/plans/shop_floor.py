@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qualimetry.functions.dates import month_start
+from qualimetry.functions.text import norm_key, parse_cost
+from qualimetry.operators.filters import filter_excluded_segment
 from qualimetry.operators.joins import join_null_safe
 from qualimetry.operators.sessions import sessions
 from qualimetry.plans.storage import new_run_dir
@@ -261,3 +263,60 @@ SELECT w.work_order_id, w.work_order_no, min(te.entry_ts) AS first_entry_ts, max
   count(DISTINCT te.operator_id) AS operators
 FROM te JOIN ps ON te.step_id = ps.step_id JOIN work_orders w ON ps.work_order_id = w.work_order_id
 WHERE w.company_id = 1 GROUP BY w.work_order_id, w.work_order_no"""
+
+
+def work_order_rework_hours(spark: SparkSession, source: str) -> DataFrame:
+    """Per segment: booked minutes on work orders with a rework NC against those without.
+
+    Work orders (structural included) take their segment from their quote
+    line (customer material and missing segments left out). A work order is
+    a rework order when one of its NCs has a cost that is set and not zero.
+    Minutes are summed per step over distinct bookings before the joins.
+    """
+    src = ErpSource(spark, source)
+    per_step = unique_entries(src.company("time_entries")).groupBy("step_id").agg(F.sum("minutes").alias("__m"))
+    steps = src.company("process_steps").select("step_id", "work_order_id")
+    minutes = per_step.join(steps, "step_id").groupBy("work_order_id").agg(F.sum("__m").alias("__m"))
+    ql = filter_excluded_segment(src.company("quote_lines"), config=src.config).select(
+        "quote_line_guid", norm_key("segment").alias("segment")
+    )
+    orders = src.company("work_orders").select("work_order_id", "quote_line_guid").join(ql, "quote_line_guid")
+    cost = parse_cost("cost_text")
+    rework = (
+        src.company("nonconformities").where(F.col("work_order_id").isNotNull())
+        .groupBy("work_order_id").agg(F.max((cost.isNotNull() & (cost != 0)).cast("int")).alias("__rework"))
+    )
+    flagged = orders.join(rework, "work_order_id", "left").join(minutes, "work_order_id", "left")
+    is_rework = F.coalesce("__rework", F.lit(0)) == 1
+    return flagged.groupBy("segment").agg(
+        F.count_distinct(F.when(is_rework, F.col("work_order_id"))).alias("rework_orders"),
+        F.coalesce(F.sum(F.when(is_rework, F.col("__m"))), F.lit(0)).alias("rework_minutes"),
+        F.count_distinct(F.when(~is_rework, F.col("work_order_id"))).alias("other_orders"),
+        F.coalesce(F.sum(F.when(~is_rework, F.col("__m"))), F.lit(0)).alias("other_minutes"),
+    ).select(
+        "segment", "rework_orders", "rework_minutes", "other_orders", "other_minutes",
+        F.try_divide(F.col("rework_minutes").cast("double"), F.nullif("rework_orders", F.lit(0)).cast("double")).alias("minutes_per_rework_order"),
+        F.try_divide(F.col("other_minutes").cast("double"), F.nullif("other_orders", F.lit(0)).cast("double")).alias("minutes_per_other_order"),
+    )
+
+
+WORK_ORDER_REWORK_HOURS_SQL = """WITH te AS (SELECT DISTINCT * FROM time_entries WHERE company_id = 1),
+m AS (SELECT ps.work_order_id, sum(te.minutes) AS mins FROM te
+      JOIN process_steps ps ON ps.step_id = te.step_id AND ps.company_id = 1 GROUP BY 1),
+c AS (SELECT work_order_id, trim(translate(cost_text, ',.', '.')) AS t FROM nonconformities
+      WHERE company_id = 1 AND work_order_id IS NOT NULL),
+r AS (SELECT work_order_id, max(CASE WHEN t = '' THEN 0 WHEN regexp_full_match(t, '-?[0-9]+([.][0-9]+)?')
+        AND CAST(t AS DECIMAL(18,4)) <> 0 THEN 1 ELSE 0 END) AS rw FROM c GROUP BY 1),
+o AS (SELECT w.work_order_id, upper(rtrim(ql.segment)) AS segment, coalesce(r.rw, 0) = 1 AS rework, m.mins
+      FROM work_orders w JOIN quote_lines ql ON w.quote_line_guid = ql.quote_line_guid
+      LEFT JOIN r ON r.work_order_id = w.work_order_id LEFT JOIN m ON m.work_order_id = w.work_order_id
+      WHERE w.company_id = 1 AND ql.company_id = 1 AND upper(rtrim(ql.segment)) <> 'MATERIAL DE CLIENTE')
+SELECT segment, count(DISTINCT work_order_id) FILTER (WHERE rework) AS rework_orders,
+  coalesce(sum(mins) FILTER (WHERE rework), 0) AS rework_minutes,
+  count(DISTINCT work_order_id) FILTER (WHERE NOT rework) AS other_orders,
+  coalesce(sum(mins) FILTER (WHERE NOT rework), 0) AS other_minutes,
+  CAST(coalesce(sum(mins) FILTER (WHERE rework), 0) AS DOUBLE)
+    / nullif(count(DISTINCT work_order_id) FILTER (WHERE rework), 0) AS minutes_per_rework_order,
+  CAST(coalesce(sum(mins) FILTER (WHERE NOT rework), 0) AS DOUBLE)
+    / nullif(count(DISTINCT work_order_id) FILTER (WHERE NOT rework), 0) AS minutes_per_other_order
+FROM o GROUP BY segment"""

@@ -6,7 +6,7 @@ from qualimetry.plans import shop_floor as m
 NAMES = [
     "daily_shop_floor_load", "late_time_entries", "operator_daily_minutes", "workstation_minutes_by_month",
     "orphan_time_entries", "step_skew_profile", "time_entry_sessions", "daily_minutes_anomalies",
-    "work_order_activity",
+    "work_order_activity", "work_order_rework_hours",
 ]
 
 
