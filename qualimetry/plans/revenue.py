@@ -352,3 +352,63 @@ f AS (SELECT invoice_no, count(*) AS fact_rows, sum(line_value) AS fv FROM inv G
 SELECT f.invoice_no, f.fact_rows, s.source_rows, f.fact_rows - s.source_rows AS extra_rows,
   CAST(f.fv - s.sv AS DECIMAL(29,2)) AS extra_value
 FROM f JOIN s ON f.invoice_no = s.invoice_no WHERE f.fact_rows > s.source_rows"""
+
+
+def segment_quality_cost_trend(spark: SparkSession, source: str, months: int = 12) -> DataFrame:
+    """Per segment and month: NC cost, revenue and their rolling ``months``-month sums and ratio.
+
+    NC cost counts by opening month, revenue by issue month through the
+    work-order pairs (NULL segment when no work order matches). Every month
+    between a segment's first and last month with cost or revenue is kept;
+    the rolling window runs over one row per segment and month.
+    """
+    model = model_for(spark, source)
+    nc = model.nc.groupBy(norm_key("segment").alias("segment"), month_start("opened_date").alias("month_start")).agg(
+        F.sum("cost").alias("nc_cost")
+    )
+    inv = revenue_by_group(
+        model, "segment", {"month_start": month_start("issued_date")}, [("revenue", F.sum("line_value"), F.sum)]
+    )
+    both = nc.unionByName(inv, allowMissingColumns=True).where(F.col("month_start").isNotNull()).groupBy(
+        "segment", "month_start"
+    ).agg(F.max("nc_cost").alias("nc_cost"), F.max("revenue").alias("revenue"))
+    span = both.groupBy("segment").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    grid = span.select("segment", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+    filled = join_null_safe(grid, both, ["segment", "month_start"], "left").withColumn(
+        "__idx", F.year("month_start") * 12 + F.month("month_start")
+    )
+    w = Window.partitionBy("segment").orderBy("__idx").rangeBetween(-(months - 1), 0)
+    rolling_cost = F.sum("nc_cost").over(w)
+    rolling_revenue = F.sum("revenue").over(w)
+    return filled.select(
+        "segment", "month_start",
+        F.col("nc_cost").cast("decimal(28,4)").alias("nc_cost"),
+        F.col("revenue").cast("decimal(29,2)").alias("revenue"),
+        rolling_cost.cast("decimal(38,4)").alias("rolling_cost"),
+        rolling_revenue.cast("decimal(38,2)").alias("rolling_revenue"),
+        cost_to_revenue(rolling_cost, rolling_revenue).alias("rolling_ratio"),
+    )
+
+
+SEGMENT_QUALITY_COST_TREND_SQL = f"""{_F},
+n AS (SELECT upper(rtrim(segment)) AS segment, CAST(date_trunc('month', opened_date) AS DATE) AS month_start,
+        sum(cost) AS nc_cost FROM nc GROUP BY ALL),
+i AS (SELECT p.segment, CAST(date_trunc('month', inv.issued_date) AS DATE) AS month_start, sum(line_value) AS revenue
+      FROM inv LEFT JOIN {_SEG_PAIRS} p ON inv.work_order_num = p.work_order_num GROUP BY ALL),
+k AS (SELECT segment, month_start FROM n WHERE month_start IS NOT NULL
+      UNION SELECT segment, month_start FROM i WHERE month_start IS NOT NULL),
+g AS (SELECT segment, CAST(unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH)) AS DATE)
+        AS month_start FROM k GROUP BY segment),
+f AS (SELECT g.segment, g.month_start, n.nc_cost, i.revenue FROM g
+      LEFT JOIN n ON n.segment IS NOT DISTINCT FROM g.segment AND n.month_start = g.month_start
+      LEFT JOIN i ON i.segment IS NOT DISTINCT FROM g.segment AND i.month_start = g.month_start),
+w AS (SELECT *, sum(nc_cost) OVER x AS cost, sum(revenue) OVER x AS revenue_r FROM f
+      WINDOW x AS (PARTITION BY segment ORDER BY month_start ROWS 11 PRECEDING))
+SELECT segment, month_start, CAST(nc_cost AS DECIMAL(28,4)) AS nc_cost, CAST(revenue AS DECIMAL(29,2)) AS revenue,
+  CAST(cost AS DECIMAL(38,4)) AS rolling_cost, CAST(revenue_r AS DECIMAL(38,2)) AS rolling_revenue,
+  CASE WHEN cost IS NULL THEN 0.0
+    WHEN revenue_r IS NULL OR revenue_r = 0 THEN
+      CASE WHEN cost > 0 THEN CAST('Infinity' AS DOUBLE) WHEN cost < 0 THEN CAST('-Infinity' AS DOUBLE)
+           ELSE CAST('NaN' AS DOUBLE) END
+    ELSE CAST(cost AS DOUBLE) / CAST(revenue_r AS DOUBLE) END AS rolling_ratio
+FROM w"""

@@ -14,7 +14,7 @@ CASES = [
         "revenue_by_cfop_month", "returned_invoice_share_by_month", "invoices_without_billing_order",
         "customer_revenue_rank_by_year", "revenue_running_total_by_month", "segment_revenue_yoy",
         "item_revenue_concentration", "rework_cost_to_revenue_by_segment_year", "customer_quality_scorecard",
-        "work_order_first_entry_to_invoice", "duplicated_invoice_line_audit",
+        "work_order_first_entry_to_invoice", "duplicated_invoice_line_audit", "segment_quality_cost_trend",
     )
 ]
 
