@@ -412,3 +412,54 @@ SELECT segment, month_start, CAST(nc_cost AS DECIMAL(28,4)) AS nc_cost, CAST(rev
            ELSE CAST('NaN' AS DOUBLE) END
     ELSE CAST(cost AS DOUBLE) / CAST(revenue_r AS DOUBLE) END AS rolling_ratio
 FROM w"""
+
+
+def customer_cost_of_quality_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Per customer and quarter: NC cost, revenue, their ratio and the change in cost since the previous quarter.
+
+    NC cost counts by opening quarter, revenue by issue quarter through the
+    work-order (number, customer) pairs, NULL customer when none matches.
+    Every quarter between a customer's first and last one is kept; missing
+    cost counts 0 in the change, which is NULL in the first quarter.
+    """
+    model = model_for(spark, source)
+    nc = model.nc.groupBy("customer_id", F.trunc("opened_date", "quarter").alias("quarter_start")).agg(
+        F.sum("cost").alias("cost")
+    )
+    inv = revenue_by_group(
+        model, "customer_id", {"quarter_start": F.trunc("issued_date", "quarter")}, [("revenue", F.sum("line_value"), F.sum)]
+    )
+    both = nc.unionByName(inv, allowMissingColumns=True).where(F.col("quarter_start").isNotNull()).groupBy(
+        "customer_id", "quarter_start"
+    ).agg(F.max("cost").alias("cost"), F.max("revenue").alias("revenue"))
+    span = both.groupBy("customer_id").agg(F.min("quarter_start").alias("lo"), F.max("quarter_start").alias("hi"))
+    grid = span.select("customer_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 3 MONTH"))).alias("quarter_start"))
+    filled = join_null_safe(grid, both, ["customer_id", "quarter_start"], "left")
+    previous = F.lag(F.coalesce("cost", F.lit(0))).over(Window.partitionBy("customer_id").orderBy("quarter_start"))
+    return filled.select(
+        "customer_id", "quarter_start",
+        F.col("cost").cast("decimal(28,4)").alias("cost"),
+        F.col("revenue").cast("decimal(29,2)").alias("revenue"),
+        cost_to_revenue(F.col("cost"), F.col("revenue")).alias("ratio"),
+        (F.coalesce("cost", F.lit(0)) - previous).cast("decimal(29,4)").alias("cost_change"),
+    )
+
+
+CUSTOMER_COST_OF_QUALITY_TREND_SQL = f"""{_F},
+n AS (SELECT customer_id, CAST(date_trunc('quarter', opened_date) AS DATE) AS quarter_start, sum(cost) AS cost
+      FROM nc GROUP BY ALL),
+i AS (SELECT p.customer_id, CAST(date_trunc('quarter', inv.issued_date) AS DATE) AS quarter_start,
+        sum(line_value) AS revenue
+      FROM inv LEFT JOIN {_CUST_PAIRS} p ON inv.work_order_num = p.work_order_num GROUP BY ALL),
+k AS (SELECT customer_id, quarter_start FROM n WHERE quarter_start IS NOT NULL
+      UNION SELECT customer_id, quarter_start FROM i WHERE quarter_start IS NOT NULL),
+g AS (SELECT customer_id, CAST(unnest(generate_series(min(quarter_start), max(quarter_start), INTERVAL 3 MONTH))
+        AS DATE) AS quarter_start FROM k GROUP BY customer_id),
+f AS (SELECT g.customer_id, g.quarter_start, n.cost, i.revenue FROM g
+      LEFT JOIN n ON n.customer_id IS NOT DISTINCT FROM g.customer_id AND n.quarter_start = g.quarter_start
+      LEFT JOIN i ON i.customer_id IS NOT DISTINCT FROM g.customer_id AND i.quarter_start = g.quarter_start)
+SELECT customer_id, quarter_start, CAST(cost AS DECIMAL(28,4)) AS cost, CAST(revenue AS DECIMAL(29,2)) AS revenue,
+  {_RATIO_SQL} AS ratio,
+  CAST(coalesce(cost, 0) - lag(coalesce(cost, 0)) OVER (PARTITION BY customer_id ORDER BY quarter_start)
+    AS DECIMAL(29,4)) AS cost_change
+FROM f"""

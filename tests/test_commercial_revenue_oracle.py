@@ -15,6 +15,7 @@ CASES = [
         "customer_revenue_rank_by_year", "revenue_running_total_by_month", "segment_revenue_yoy",
         "item_revenue_concentration", "rework_cost_to_revenue_by_segment_year", "customer_quality_scorecard",
         "work_order_first_entry_to_invoice", "duplicated_invoice_line_audit", "segment_quality_cost_trend",
+        "customer_cost_of_quality_trend",
     )
 ]
 
