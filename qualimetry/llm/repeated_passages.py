@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,7 +38,7 @@ def _windows(table: pa.Table, key: str, text: str, size: int):
     ids = table[key].combine_chunks() if isinstance(table[key], pa.ChunkedArray) else table[key]
     rank = np.zeros(len(table), np.int64)
     if len(table) > 1:
-        rank[1:] = np.cumsum(np.asarray(pa.compute.fill_null(pa.compute.not_equal(ids[1:], ids[:-1]), True)))
+        rank[1:] = np.cumsum(np.asarray(pc.fill_null(pc.not_equal(ids[1:], ids[:-1]), True)))
     distinct, owner, index = np.unique(hashes, return_index=True, return_inverse=True)
     return distinct, rank[rows[owner]], rows, at, index, rank
 

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -20,7 +21,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def slices(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = 4 << 20) -> Iterator:
     """The rows of ``batch`` in order, in pieces of about ``max_bytes`` of text (one row at least)."""
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(batch[column]), 0))
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0))
     piece = np.cumsum(sizes, dtype=np.int64) // max_bytes
     cuts = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(sizes)]
     for a, b in zip(cuts, cuts[1:]):
@@ -34,7 +35,7 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         column = column.combine_chunks()
         if isinstance(column, pa.ChunkedArray):
             column = pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.string())
-    column = pa.compute.fill_null(column, "").cast(pa.large_binary())
+    column = pc.fill_null(column, "").cast(pa.large_binary())
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] if offsets else np.zeros(1, np.int64)
     data = np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
