@@ -14,7 +14,7 @@ SHINGLE, SIMILARITY = 5, 0.8
 #: Fingerprints are searched in blocks of 8 bits, each with up to 2 wrong bits; that finds all within this radius.
 BLOCKS, WRONG_BITS, RADIUS = 8, 2, 23
 #: Words are runs of ASCII letters and digits and of non-ASCII characters, in lower case.
-PLAIN_WORD = "[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
+PLAIN_WORD = "[a-z0-9\\x{80}-\\x{10FFFF}]+"
 
 
 def _shingles(text: str, size: int) -> Column:

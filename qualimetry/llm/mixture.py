@@ -44,9 +44,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: f
     names in the input are replaced.
     """
     shared_dir(docs.sparkSession)
-    docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", F.coalesce(size, F.lit(0)).cast("long"))
-    part = F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col("size")), F.lit(PARTS)).cast("int")
-    parts = docs.groupBy(F.col(source).alias("__source"), part.alias("__part")).agg(F.sum("size").alias("__size")).checkpoint()
+    docs = docs.drop("source_size", "target", "copies")
+    # All columns count, so that rows without a key are spread as well.
+    hashable = [F.col(key), *(F.col(c) for c, kind in docs.dtypes if c != key and not any(x in kind for x in ("map<", "variant")))]
+    part = F.pmod(F.xxhash64(F.lit(seed), *hashable), F.lit(PARTS)).cast("int")
+    docs = docs.withColumn("__of", part).withColumn("size", F.coalesce(size, F.lit(0)).cast("long"))
+    parts = docs.groupBy(F.col(source).alias("__source"), F.col("__of").alias("__part")).agg(F.sum("size").alias("__size")).checkpoint()
     sizes = parts.groupBy(F.col("__source").alias("source")).agg(F.sum("__size").alias("source_size"))
     named = weights.select(F.col("source").alias("__named"), "weight")
     targets = source_targets(sizes.join(named, F.col("source").eqNullSafe(F.col("__named")), "left").drop("__named").checkpoint(), max_epochs)
@@ -69,7 +72,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: f
         chosen
         .select("__source", "__part", "source_size", "target", F.col("copies").cast("int").alias("copies"))
     )
-    return docs.withColumn("__of", part).join(chosen, F.col(source).eqNullSafe(F.col("__source")) & (F.col("__of") == F.col("__part"))).drop("__of", "__source", "__part")
+    return docs.join(chosen, F.col(source).eqNullSafe(F.col("__source")) & (F.col("__of") == F.col("__part"))).drop("__of", "__source", "__part")
 
 
 def rotating_weights(docs: DataFrame, source: str = "source") -> DataFrame:
@@ -85,6 +88,8 @@ def word_count(text: str = "text") -> Column:
 
 def source_mixture(spark: SparkSession, source: str) -> DataFrame:
     """What a mix of all documents takes of each, with sources weighted 1, 2 and 3 in turn."""
+    shared_dir(spark)
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    mixed = mix_sources(docs.select("doc_id", "source", word_count().alias("n")), rotating_weights(docs), F.col("n"))
+    sized = docs.select("doc_id", "source", word_count().alias("n")).checkpoint()
+    mixed = mix_sources(sized, rotating_weights(sized), F.col("n"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")

@@ -158,5 +158,5 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its words, how many of them earlier documents repeat, and a digest of what remains."""
     docs = spark.read.parquet(f"{source}/documents.parquet").select("doc_id", "text")
-    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "\\s+", " "))
     return remove_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"), "removed")

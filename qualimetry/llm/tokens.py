@@ -8,8 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return.
-WORD = "[^\\x20\\x09-\\x0D]+"
+#: Words are runs of anything but space, tab, line feed, vertical tab, form feed and carriage return, as Java's \\S has it.
+WORD = "\\S+"
 #: ASCII capitals to small letters, all other bytes unchanged.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
