@@ -19,7 +19,7 @@ _BASE, _WINDOW_BASE = 0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F  # odd, so they hav
 _powers: dict[int, np.ndarray] = {}
 
 
-def slices(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = 4 << 20) -> Iterator:
+def slices(batch: pa.RecordBatch | pa.Table, column: str, max_bytes: int = 1 << 20) -> Iterator:
     """The rows of ``batch`` in order, in pieces of about ``max_bytes`` of text (one row at least)."""
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0))
     piece = np.cumsum(sizes, dtype=np.int64) // max_bytes
