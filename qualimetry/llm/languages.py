@@ -64,11 +64,13 @@ class CrossParser:
         self.symbols = np.zeros(256, np.int64)
         self.symbols[used] = np.arange(1, len(used) + 1)
         width = len(used) + 1
+        # An automaton has at most twice as many states as its text has bytes.
+        kind = np.int32 if 4 * width * (sum(map(len, samples.values())) + len(samples)) < 2**31 else np.int64
         tables, offset = [], 0
         for lang in self.langs:
             moves = suffix_automaton(samples[lang])
             # An entry is twice the place of the next state's row, plus 1 where a phrase ends before the byte.
-            row = np.full(width, 2 * offset + 1, np.int64)
+            row = np.full(width, 2 * offset + 1, kind)
             for c, to in moves[0].items():
                 row[self.symbols[c]] = 2 * (offset + to * width) + 1
             table = np.tile(row, (len(moves), 1))
@@ -79,7 +81,6 @@ class CrossParser:
             self.roots = [*getattr(self, "roots", []), offset]
             offset += table.size
         self.table = np.concatenate(tables)
-        self.table = self.table.astype(np.int32) if 2 * offset < 2**31 else self.table
         self.scale = np.array([math.log2(max(2, len(samples[lang]))) for lang in self.langs])
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
