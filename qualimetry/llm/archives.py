@@ -23,6 +23,8 @@ from qualimetry.plans.storage import new_run_dir
 ARCHIVE_BYTES = 1 << 30
 #: Records are read together in ranges of up to this many bytes, over gaps of up to the second number.
 RANGE_BYTES, GAP_BYTES = 8 << 20, 64 << 10
+#: Compressed records that one task reads in all, at most on average.
+TASK_BYTES = 256 << 20
 _PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
 _INDEX = pa.schema([("page_id", pa.int64()), ("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64()), ("url", pa.string()), ("digest", pa.string())])
 
@@ -130,7 +132,10 @@ def read_records(index: DataFrame, folder: str, payload: bool = True) -> DataFra
                 yield pa.RecordBatch.from_arrays([part["page_id"], part["url"], *(pa.array([f[k] for f in found], t) for k, t in kinds.items())], ["page_id", "url", *kinds])
                 first = n
 
-    places = index.select("page_id", "url", "archive", "offset", "length").repartition("archive", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("archive", "offset")
+    # The index is small beside what it points at, so the bytes to read decide how many tasks read them.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(1, size // TASK_BYTES, min(size // RANGE_BYTES, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    places = index.select("page_id", "url", "archive", "offset", "length").repartition(tasks, "archive", F.floor(F.col("offset") / RANGE_BYTES)).sortWithinPartitions("archive", "offset")
     return places.mapInArrow(read, "page_id bigint, url string, record_type string, payload_bytes bigint, payload_digest string, refers_to bigint, html string")
 
 
