@@ -88,10 +88,10 @@ def quote_customer_name_mismatch(spark: SparkSession, source: str) -> DataFrame:
         .groupBy("customer_id", "customer_name").agg(F.count(F.lit(1)).alias("__quotes"))
     )
     register = src.company("customers").select(
-        "customer_id", F.col("customer_name").alias("__reg"), folded_name("customer_name").alias("__reg_folded")
+        "customer_id", F.col("customer_name").alias("__reg"), folded_name("customer_name").alias("__reg_folded"), F.lit(1).alias("__row")
     ).distinct()
     matched = pairs.join(register, "customer_id", "left").groupBy("customer_id", "customer_name", "__quotes").agg(
-        F.count("__reg").alias("__names"),
+        F.count("__row").alias("__names"),
         F.max((F.col("__reg") == F.col("customer_name")).cast("int")).alias("__exact"),
         F.max((F.col("__reg_folded") == folded_name("customer_name")).cast("int")).alias("__folded"),
     )

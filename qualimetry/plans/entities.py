@@ -6,36 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualimetry.functions.unicode_text import normalised_name
-from qualimetry.plans.storage import shared_dir
+from qualimetry.operators.components import connected_components
 from qualimetry.sources.erp import ErpSource
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's component in a graph given as (node, key) links.
-
-    Nodes sharing a key are connected. Each round is two grouped minimums:
-    the smallest label per key, then the smallest label a node sees through
-    its keys. A key shared by very many nodes is reduced by the partial
-    aggregate of each task, never gathered into one group. Labels are
-    checkpointed to the shared checkpoint folder each round; the loop stops
-    when a round changes no label (rounds grow with the graph's diameter).
-    """
-    spark = links.sparkSession
-    shared_dir(spark)
-    labels = links.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "node").groupBy("key").agg(F.min("label").alias("__k"))
-        seen = links.join(per_key, "key").groupBy("node").agg(F.min("__k").alias("__seen"))
-        nxt = labels.join(seen, "node", "left").select(
-            "node", "label", F.least("label", F.coalesce("__seen", "label")).alias("__new")
-        ).checkpoint(eager=True)
-        changed = nxt.where(F.col("__new") != F.col("label")).count()
-        labels = nxt.select("node", F.col("__new").alias("label"))
-        if changed == 0:
-            break
-    return labels
-
-
 def customer_entity_groups_df(src: ErpSource) -> DataFrame:
     customers = src.company("customers")
     tax = F.trim("tax_id")
@@ -53,7 +27,11 @@ def customer_entity_groups_df(src: ErpSource) -> DataFrame:
     nodes = customers.select(F.col("customer_id").alias("node")).distinct()
     # Ids without any key are single-node components.
     all_links = links.unionByName(nodes.select("node", F.concat(F.lit("id:"), F.col("node").cast("string")).alias("key")))
-    labels = connected_components(all_links)
+    # Ids that share a key are linked to the key's smallest id, so a common key adds one link per id.
+    smallest = all_links.groupBy("key").agg(F.min("node").alias("b"))
+    found = connected_components(all_links.join(smallest, "key").select(F.col("node").alias("a"), "b"))
+    least = found.groupBy("component").agg(F.min("node").alias("label"))
+    labels = found.join(least, "component").select("node", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("node").alias("customer_id"), F.col("label").alias("group_id"), "group_size"

@@ -98,7 +98,10 @@ def nc_family_text_classifier(
 def rework_examples(spark: SparkSession, source: str) -> DataFrame:
     """One row per NC: what is known when it is opened, and whether it became rework with a cost."""
     model = model_for(spark, source)
-    fact = model.nc.dropDuplicates(["nc_id"])
+    # Quote versions may repeat an NC under another customer; the smallest customer id counts, so runs agree.
+    rest = [c for c in model.nc.columns if c not in ("nc_id", "customer_id")]
+    first = F.min(F.struct(F.col("customer_id").isNull(), "customer_id", *rest)).alias("__first")
+    fact = model.nc.groupBy("nc_id").agg(first).select("nc_id", *[F.col(f"__first.{c}").alias(c) for c in ["customer_id", *rest]])
     text = model.source.company("nonconformities").select("nc_id", F.coalesce(F.trim("description"), F.lit("")).alias("text"))
     return fact.join(text, "nc_id", "left").select(
         "nc_id",
@@ -157,30 +160,32 @@ def nc_rework_classifier(
     return scored
 
 
-def nc_monthly_forecast(spark: SparkSession, source: str, horizon: int = 3, window_months: int = 24) -> DataFrame:
-    """Forecast NCs opened per segment for the next ``horizon`` months.
+def nc_monthly_forecast(spark: SparkSession, source: str, horizon: int = 3, half_life: float = 12.0) -> DataFrame:
+    """Forecast NCs opened per segment for the ``horizon`` months after the last month with any NC.
 
-    Monthly counts are filled with zeros between a segment's first and last
-    month. The forecast is a least-squares trend over the last
-    ``window_months`` months (slope and level from grouped covariance and
-    means, one small row per segment), floored at zero.
+    Monthly counts are filled with zeros from a segment's first month to that
+    last month, which is the same for all segments. The forecast is a
+    least-squares trend over the whole history, floored at zero, in which a
+    month weighs half as much as one ``half_life`` months later.
     """
     nc = model_for(spark, source).nc.where(F.col("opened_date").isNotNull())
     monthly = nc.groupBy(norm_key("segment").alias("segment"), month_start("opened_date").alias("month_start")).agg(
         F.count(F.lit(1)).alias("ncs")
     )
-    span = monthly.groupBy("segment").agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    last = monthly.agg(F.max("month_start")).first()[0]
+    span = monthly.groupBy("segment").agg(F.min("month_start").alias("lo")).withColumn("hi", F.lit(last).cast("date"))
     months = span.select("segment", "hi", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
     idx = F.months_between("month_start", "hi").cast("int")
     series = (
         months.join(monthly, ["segment", "month_start"], "left")
         .select("segment", "hi", idx.alias("t"), F.coalesce("ncs", F.lit(0)).cast("double").alias("y"))
-        .where(F.col("t") > -window_months)
+        .withColumn("w", F.pow(F.lit(0.5), -F.col("t") / F.lit(half_life)))
     )
+    mean = lambda x: F.sum(F.col("w") * x) / F.sum("w")
+    t, y = F.col("t"), F.col("y")
     fit = series.groupBy("segment", "hi").agg(
-        F.avg("t").alias("mt"), F.avg("y").alias("my"),
-        F.covar_pop("t", "y").alias("cty"), F.var_pop("t").alias("vt"), F.count(F.lit(1)).alias("n"),
-    )
+        mean(t).alias("mt"), mean(y).alias("my"), mean(t * y).alias("mty"), mean(t * t).alias("mtt"), F.count(F.lit(1)).alias("n"),
+    ).withColumns({"cty": F.col("mty") - F.col("mt") * F.col("my"), "vt": F.when(F.col("n") > 1, F.col("mtt") - F.col("mt") * F.col("mt")).otherwise(0.0)})
     slope = F.when(F.col("vt") > 0, F.col("cty") / F.col("vt")).otherwise(F.lit(0.0))
     ahead = fit.select("segment", "hi", "mt", "my", slope.alias("trend"), "n", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
     return ahead.select(

@@ -15,6 +15,7 @@ from qualimetry.plans.facts import (
     fact_work_orders_df,
 )
 from qualimetry.sources.erp import ErpSource
+from qualimetry.sources.snapshot_table import SnapshotTable
 
 
 class QualityModel:
@@ -32,7 +33,10 @@ class QualityModel:
 
     @classmethod
     def from_path(cls, spark: SparkSession, path: str, config: ModelConfig = DEFAULT) -> "QualityModel":
-        return cls(ErpSource(spark, path, config))
+        """The model over a raw extract, or the stored facts if ``path`` holds a published model."""
+        source = ErpSource(spark, path, config)
+        published = PublishedModel(source)
+        return published if published.table("fact_nonconformities").snapshot() else cls(source)
 
     @cached_property
     def nc(self) -> DataFrame:
@@ -61,5 +65,24 @@ class QualityModel:
         return wo.where(F.col("work_order_num").isNotNull()).select("work_order_num", value.alias(key)).distinct()
 
 
+class PublishedModel(QualityModel):
+    """The facts as a published model stores them; no table of the raw extract is read."""
+
+    def table(self, name: str) -> SnapshotTable:
+        return SnapshotTable(self.spark, f"{self.source.root}/{name}", partitioned=True)
+
+    @cached_property
+    def nc(self) -> DataFrame:
+        return self.table("fact_nonconformities").read()
+
+    @cached_property
+    def work_orders(self) -> DataFrame:
+        return self.table("fact_work_orders").read()
+
+    @cached_property
+    def invoices(self) -> DataFrame:
+        return self.table("fact_invoice_lines").read()
+
+
 def model_for(spark: SparkSession, source: str, config: ModelConfig = DEFAULT) -> QualityModel:
     return QualityModel.from_path(spark, source, config)

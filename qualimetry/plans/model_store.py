@@ -23,9 +23,10 @@ from qualimetry.plans.dimensions import (
 from qualimetry.plans.facts import fact_invoice_lines_df, fact_nonconformities_df, fact_work_orders_df
 from qualimetry.plans.kpis import _FACTS_SQL, DIM_CALENDAR_SQL
 from qualimetry.plans.model import QualityModel
+from qualimetry.plans.nc_reports import quarantine_nc_numeric_text_df
 from qualimetry.plans.storage import new_run_dir, shared_dir
 from qualimetry.plans.validation import validate_erp_sources_df
-from qualimetry.sources.erp import ErpSource
+from qualimetry.sources.erp import ERP_SCHEMAS, ErpSource
 from qualimetry.sources.snapshot_table import SnapshotTable
 
 # Date column whose month partitions each stored fact.
@@ -58,33 +59,44 @@ def _model_frames(src: ErpSource) -> dict[str, DataFrame]:
         "fact_nonconformities": fact_nonconformities_df(src),
         "dim_calendar": dim_calendar_df(model),
         "validation_report": validate_erp_sources_df(src),
+        "quarantine_nc_numeric_text": quarantine_nc_numeric_text_df(src),
     }
 
 
+def extract_label(spark: SparkSession, source: str) -> str:
+    """Changes whenever a file of the extract does: a digest of all files' names, sizes and times."""
+    files = None
+    for name in ERP_SCHEMAS:
+        own = spark.read.parquet(f"{source}/{name}.parquet").select(
+            F.xxhash64(F.lit(name), "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").alias("h")
+        ).distinct()
+        files = own if files is None else files.unionByName(own)
+    return f"extract-{files.agg(F.bit_xor('h')).first()[0]}"
+
+
 def publish_model(
-    spark: SparkSession, source: str, target: str, build: str = "full", stop_after: int | None = None
+    spark: SparkSession, source: str, target: str, build: str | None = None
 ) -> DataFrame:
-    """Store the two dimensions, three facts, calendar and the validation report under ``target``.
+    """Store the dimensions, facts and calendar, the validation report and the quarantined NC texts under ``target``.
 
     Facts are partitioned by the month of their date, dimensions are not.
-    Each table is one commit labelled with ``build``; a rerun of the same
-    build skips tables already committed, so a stopped run restarted ends
-    with the same tables and counts. ``stop_after`` stops after that many
-    tables have been written (to exercise a restart). Returns the stored
-    row count of each model table.
+    Each table is one commit labelled with ``build``, by default a digest of
+    the extract's files; a rerun of the same build skips tables already
+    committed, so a stopped run restarted ends with the same tables and
+    counts, and another extract replaces every table. Returns the stored row
+    count of each model table.
     """
+    build = build or extract_label(spark, source)
     frames = _model_frames(ErpSource(spark, source))
-    written = 0
     for name, df in frames.items():
         table = model_table(spark, target, name)
         snap = table.snapshot()
         if snap is not None and snap.label == build:
             continue
-        if stop_after is not None and written >= stop_after:
-            break
+        if name == "dim_calendar":
+            df = dim_calendar_df(QualityModel.from_path(spark, target))  # its span comes from the facts just stored
         part = FACT_MONTH_COLUMN.get(name)
         table.overwrite(df, month_part(part) if part else None, label=build)
-        written += 1
     return stored_counts(spark, target)
 
 
@@ -256,13 +268,15 @@ def upsert_first_entries(table: SnapshotTable, groups: DataFrame, label: str) ->
 
 
 def incremental_work_order_fact_into(
-    src: ErpSource, table: SnapshotTable, batch_days: int = 180, stop_after: int | None = None
+    src: ErpSource, table: SnapshotTable, batch_days: int = 180
 ) -> int:
     """Consume time entries in ascending ``recorded_ts`` batches, upserting the work-order fact.
 
     Each batch is [mark, mark + batch_days) of recorded_ts; its commit is
-    labelled with the batch's end, which is where a restart resumes. Returns
-    the number of batches committed by this call.
+    labelled with the batch's end, which is where a restart resumes. The last
+    batch is labelled with the newest recorded_ts, and the next call reads
+    that moment again, so no booking that arrives later is passed over.
+    Returns the number of batches committed by this call.
     """
     entries = src.company("time_entries")
     lo_hi = entries.agg(F.min("recorded_ts").alias("lo"), F.max("recorded_ts").alias("hi")).first()
@@ -273,12 +287,10 @@ def incremental_work_order_fact_into(
     step = dt.timedelta(days=batch_days)
     done = 0
     while mark <= lo_hi.hi:
-        if stop_after is not None and done >= stop_after:
-            break
         end = mark + step
         batch = entries.where((F.col("recorded_ts") >= F.lit(mark)) & (F.col("recorded_ts") < F.lit(end)))
         groups = fact_work_orders_df(src, sort=False, entries=batch)
-        upsert_first_entries(table, groups, label=end.isoformat())
+        upsert_first_entries(table, groups, label=min(end, lo_hi.hi).isoformat())
         mark, done = end, done + 1
     return done
 

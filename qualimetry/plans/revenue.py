@@ -91,7 +91,7 @@ def customer_revenue_rank_by_year(spark: SparkSession, source: str) -> DataFrame
             ("lines", F.count(F.lit(1)), F.sum),
         ],
         how="inner",
-    )
+    ).where(F.col("customer_id").isNotNull())
     year = Window.partitionBy("year")
     return per.select(
         "year", "customer_id", F.col("revenue").cast("decimal(29,2)").alias("revenue"), "lines",
@@ -269,7 +269,7 @@ FROM inv WHERE billing_order_id IS NULL GROUP BY invoice_no"""
 CUSTOMER_REVENUE_RANK_BY_YEAR_SQL = f"""{_F},
 p AS (SELECT CAST(year(inv.issued_date) AS INTEGER) AS year, p.customer_id,
         CAST(sum(coalesce(line_value, 0)) AS DECIMAL(29,2)) AS revenue, count(*) AS lines
-      FROM inv JOIN {_CUST_PAIRS} p ON inv.work_order_num = p.work_order_num GROUP BY ALL)
+      FROM inv JOIN {_CUST_PAIRS} p ON inv.work_order_num = p.work_order_num WHERE p.customer_id IS NOT NULL GROUP BY ALL)
 SELECT year, customer_id, revenue, lines,
   CAST(dense_rank() OVER (PARTITION BY year ORDER BY revenue DESC) AS INTEGER) AS rank,
   CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY year) AS DOUBLE), 0) AS share

@@ -89,7 +89,7 @@ ERP_SCHEMAS: dict[str, StructType] = {
 
 
 class SchemaMismatch(ValueError):
-    """A source file lacks a declared column or stores it with another type."""
+    """A source file lacks a declared column, stores it with another type or has a column that is not declared."""
 
 
 def _check_schema(name: str, found: StructType, declared: StructType) -> None:
@@ -101,6 +101,7 @@ def _check_schema(name: str, found: StructType, declared: StructType) -> None:
             problems.append(f"missing column {want.name}")
         elif got != want.dataType:
             problems.append(f"column {want.name} is {got.simpleString()}, declared {want.dataType.simpleString()}")
+    problems += [f"undeclared column {name}" for name in have if name not in declared.names]
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
 
@@ -109,12 +110,12 @@ def read_erp_table(spark: SparkSession, path: str, name: str, verify: bool = Tru
     """Read one raw table with its declared schema.
 
     With ``verify`` the Parquet footer schema is compared first (a metadata
-    read, no data scan); a missing or mistyped column raises SchemaMismatch
+    read, no data scan); a missing, mistyped or undeclared column raises SchemaMismatch
     instead of silently reading NULLs.
     """
     declared = ERP_SCHEMAS[name]
     if verify:
-        _check_schema(name, spark.read.parquet(path).schema, declared)
+        _check_schema(name, spark.read.option("mergeSchema", "true").parquet(path).schema, declared)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -58,12 +58,11 @@ class SnapshotTable:
             log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
         except AnalysisException:
             return None
-        # The log holds one row per live part per version: small metadata, read in one job.
-        entries = log.select("version", "write_id", "part", "schema", "label").collect()
-        if not entries:
+        top = log.agg(F.max("version")).first()[0]
+        if top is None:
             return None
-        top = max(r.version for r in entries)
-        rows = [r for r in entries if r.version == top]
+        # One row per live part of the newest version; what older versions held stays where it is.
+        rows = log.where(F.col("version") == top).select("version", "write_id", "part", "schema", "label").collect()
         parts = tuple(sorted({(r.write_id, r.part) for r in rows if r.write_id is not None}, key=str))
         return Snapshot(rows[0].version, parts, StructType.fromJson(json.loads(rows[0].schema)), rows[0].label)
 
