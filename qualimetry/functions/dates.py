@@ -23,3 +23,9 @@ def month_start(d: Column | str) -> Column:
 def days_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole days from one date to another, negative when reversed."""
     return F.datediff(_c(later), _c(earlier))
+
+
+def month_parts(first, last) -> list[str]:
+    """First days of the months from ``first`` to ``last`` (dates, or text that starts with 'YYYY-MM'), inclusive, as text."""
+    (y, m), (ly, lm) = ([int(x) for x in str(d)[:7].split("-")] for d in (first, last))
+    return [f"{i // 12:04d}-{i % 12 + 1:02d}-01" for i in range(12 * y + m - 1, 12 * ly + lm)]

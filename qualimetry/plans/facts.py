@@ -185,23 +185,19 @@ def fact_invoice_lines_df(src: ErpSource) -> DataFrame:
     work_orders = src.company("work_orders")
     quote_lines = src.company("quote_lines")
     lines = eligible_invoice_lines(src).withColumn("__line_key", _line_key("quote_line_guid"))
-    linked_ql = quote_lines.select(
+    # Quote versions multiply quote lines here, so invoice lines never meet the quote id, which many of them lack.
+    won = filter_won_quotes(src.company("quotes"), cfg).select("quote_id")
+    linked_ql = quote_lines.join(won, "quote_id", "left").select(
         F.col("quote_line_guid").alias("__line_key"),
-        F.col("quote_id").alias("__quote_id"),
         F.col("qty").alias("__ql_qty"),
         F.col("qty_billed").alias("__ql_qty_billed"),
     )
     linked_wo = filter_non_structural(work_orders, cfg).select(
         F.col("quote_line_guid").alias("__line_key"), F.col("work_order_no").alias("__wo_no")
     )
-    won = filter_won_quotes(src.company("quotes"), cfg).select(F.col("quote_id").alias("__quote_id"))
 
     # Both GUID joins use the same key, so they share one partitioning of the lines.
-    joined = (
-        lines.join(linked_ql, "__line_key", "left")
-        .join(linked_wo, "__line_key", "left")
-        .join(won, "__quote_id", "left")
-    )
+    joined = lines.join(linked_ql, "__line_key", "left").join(linked_wo, "__line_key", "left")
     quote_qty = F.coalesce("__ql_qty", "fallback_qty")
     quote_qty_billed = F.coalesce("__ql_qty_billed", "fallback_qty_billed")
     unbilled = quote_qty - quote_qty_billed

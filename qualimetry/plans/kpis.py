@@ -113,18 +113,14 @@ def measure_sets(
     invoice rows reaching the segments through work orders, issued in the
     period. The invoice rows carry ``work_order_num``.
     """
-    if segments is not None:
-        facts = segment_slice(model, segments)
-        nc, inv = facts["nonconformities"], facts["invoice_lines"]
-    else:
-        nc, inv = model.nc, model.invoices
-    inv = inv.withColumn("work_order_num", parse_int_text("work_order_no"))
-    n, c = nc, nc
+    n, c, inv = model.nc, model.nc, model.invoices
     if period is not None:
-        start, end = period
-        n = filter_period(nc, "opened_date", start, end)
-        c = filter_period(nc, "closed_date", start, end)
-        inv = filter_period(inv, "issued_date", start, end)
+        n, c, inv = model.nc_opened(*period), filter_period(model.nc, "closed_date", *period), model.invoices_issued(*period)
+    inv = inv.withColumn("work_order_num", parse_int_text("work_order_no"))
+    if segments is not None:
+        inv = inv.join(model.work_order_groups("segment", segments).select("work_order_num"), "work_order_num", "left_semi")
+        n = filter_segments(n, segments)
+        c = n if period is None else filter_segments(c, segments)
     return n, c, inv
 
 
@@ -137,6 +133,7 @@ def measures_by(
     closed_keys: dict,
     invoice_keys: dict,
     link: str | None = None,
+    segments: Sequence[str] | None = None,
 ) -> DataFrame:
     """Measures per group. ``*_keys`` map output key names to Column expressions per set.
 
@@ -144,6 +141,7 @@ def measures_by(
     taken from the work-order fact: invoice revenue is first summed per
     work-order number (and the other keys), then joined to the distinct
     (number, link) pairs, so the join sees one row per number, not per line.
+    ``segments`` are those that the row sets were restricted to.
     """
     keys = list(nc_keys)
     same_rows = c is n and {k: str(e) for k, e in closed_keys.items()} == {k: str(e) for k, e in nc_keys.items()}
@@ -162,7 +160,7 @@ def measures_by(
         per_number = i.groupBy(F.col("work_order_num"), *[e.alias(k) for k, e in other.items()]).agg(
             F.sum("line_value").alias("__revenue")
         )
-        linked = per_number.join(model.work_order_groups(link), "work_order_num", "left")
+        linked = per_number.join(model.work_order_groups(link, segments), "work_order_num", "left")
         parts.append(linked.groupBy(*keys).agg(F.sum("__revenue").cast("decimal(29,2)").alias("__revenue")))
     return finish_measures(combine_partials(parts, keys), keys)
 
@@ -177,26 +175,26 @@ def kpi_summary(spark: SparkSession, source: str, segments=None, period=None) ->
     return kpi_summary_df(model_for(spark, source), segments, period)
 
 
-def kpi_by_segment(spark: SparkSession, source: str) -> DataFrame:
+def kpi_by_segment(spark: SparkSession, source: str, segments=None, period=None) -> DataFrame:
     """The twelve measures per project segment (upper case, trailing spaces removed)."""
     model = model_for(spark, source)
-    n, c, i = measure_sets(model)
+    n, c, i = measure_sets(model, segments, period)
     seg = {"segment": norm_key("segment")}
-    return measures_by(model, n, c, i, seg, seg, {"segment": F.lit(None)}, link="segment")
+    return measures_by(model, n, c, i, seg, seg, {"segment": F.lit(None)}, link="segment", segments=segments)
 
 
-def kpi_by_customer(spark: SparkSession, source: str) -> DataFrame:
+def kpi_by_customer(spark: SparkSession, source: str, segments=None, period=None) -> DataFrame:
     """The twelve measures per customer id."""
     model = model_for(spark, source)
-    n, c, i = measure_sets(model)
+    n, c, i = measure_sets(model, segments, period)
     cust = {"customer_id": F.col("customer_id")}
-    return measures_by(model, n, c, i, cust, cust, {"customer_id": F.lit(None)}, link="customer_id")
+    return measures_by(model, n, c, i, cust, cust, {"customer_id": F.lit(None)}, link="customer_id", segments=segments)
 
 
-def kpi_by_month(spark: SparkSession, source: str) -> DataFrame:
+def kpi_by_month(spark: SparkSession, source: str, segments=None, period=None) -> DataFrame:
     """The twelve measures per calendar month, each fact on its own date."""
     model = model_for(spark, source)
-    n, c, i = measure_sets(model)
+    n, c, i = measure_sets(model, segments, period)
     return measures_by(
         model, n, c, i,
         {"month_start": month_start("opened_date")},
@@ -205,33 +203,33 @@ def kpi_by_month(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def kpi_by_segment_month(spark: SparkSession, source: str) -> DataFrame:
+def kpi_by_segment_month(spark: SparkSession, source: str, segments=None, period=None) -> DataFrame:
     """The twelve measures per (segment, month), as the dashboard shows them under both filters."""
     model = model_for(spark, source)
-    n, c, i = measure_sets(model)
+    n, c, i = measure_sets(model, segments, period)
     return measures_by(
         model, n, c, i,
         {"segment": norm_key("segment"), "month_start": month_start("opened_date")},
         {"segment": norm_key("segment"), "month_start": month_start("closed_date")},
         {"segment": F.lit(None), "month_start": month_start("issued_date")},
-        link="segment",
+        link="segment", segments=segments,
     )
 
 
-def kpi_by_customer_month(spark: SparkSession, source: str) -> DataFrame:
+def kpi_by_customer_month(spark: SparkSession, source: str, segments=None, period=None) -> DataFrame:
     """The twelve measures per (customer id, month): the customer drill-down under the period filter.
 
     Months follow each set's own date (opening, closing, issue); revenue
     reaches customers through the work-order fact's (number, customer) pairs.
     """
     model = model_for(spark, source)
-    n, c, i = measure_sets(model)
+    n, c, i = measure_sets(model, segments, period)
     return measures_by(
         model, n, c, i,
         {"customer_id": F.col("customer_id"), "month_start": month_start("opened_date")},
         {"customer_id": F.col("customer_id"), "month_start": month_start("closed_date")},
         {"customer_id": F.lit(None), "month_start": month_start("issued_date")},
-        link="customer_id",
+        link="customer_id", segments=segments,
     )
 
 
@@ -274,34 +272,34 @@ def kpi_rollup_segment_customer(spark: SparkSession, source: str) -> DataFrame:
     return levels.unionByName(total)
 
 
-def opened_closed_series_df(model: QualityModel, grain: str = "month") -> DataFrame:
-    """Counts of NCs opened and closed per period over the calendar's whole span.
+def opened_closed_series_df(
+    model: QualityModel, grain: str = "month", segments: Sequence[str] | None = None, period: tuple | None = None
+) -> DataFrame:
+    """Counts of NCs opened and closed per ``grain``: 'day', 'month', 'quarter' or 'year'.
 
-    Every period of the calendar is present; a count is NULL when no NC fell
-    in that period. ``grain`` is 'month', 'quarter' or 'year'.
+    Every step of the ``period`` (both ends included), or else of the
+    calendar's whole span, has a row whose ``month_start`` is its first day; a
+    count is NULL when no NC fell in it. ``segments`` restricts the NCs.
     """
-    if grain not in ("month", "quarter", "year"):
-        raise ValueError("grain must be month, quarter or year")
-    step = {"month": "1 MONTH", "quarter": "3 MONTH", "year": "1 YEAR"}[grain]
-    bounds = fact_date_bounds(model).where(F.col("lo").isNotNull())
-    periods = bounds.select(
-        F.explode(F.sequence(F.trunc("lo", grain), F.trunc("hi", grain), F.expr(f"INTERVAL {step}"))).alias(
-            "month_start"
-        )
-    )
-    nc = model.nc
-    opened = nc.where(F.col("opened_date").isNotNull()).groupBy(
-        F.trunc("opened_date", grain).alias("month_start")
-    ).agg(F.count(F.lit(1)).alias("opened_count"))
-    closed = nc.where(F.col("closed_date").isNotNull()).groupBy(
-        F.trunc("closed_date", grain).alias("month_start")
-    ).agg(F.count(F.lit(1)).alias("closed_count"))
-    return periods.join(opened, "month_start", "left").join(closed, "month_start", "left")
-
-
-def opened_closed_series(spark: SparkSession, source: str, grain: str = "month") -> DataFrame:
-    """Monthly series of NCs opened and closed, every calendar month kept."""
-    return opened_closed_series_df(model_for(spark, source), grain)
+    if grain not in ("day", "month", "quarter", "year"):
+        raise ValueError("grain must be day, month, quarter or year")
+    step = {"day": "1 DAY", "month": "1 MONTH", "quarter": "3 MONTH", "year": "1 YEAR"}[grain]
+    first_day = lambda c: F.col(c) if grain == "day" else F.trunc(c, grain)
+    opened, closed, _ = measure_sets(model, segments, period)
+    if period is None:
+        bounds = fact_date_bounds(model).where(F.col("lo").isNotNull())
+    else:
+        bounds = model.spark.range(1).select(*[F.lit(d).cast("date").alias(n) for n, d in zip(("lo", "hi"), period)])
+    out = bounds.select(F.explode(F.sequence(first_day("lo"), first_day("hi"), F.expr(f"INTERVAL {step}"))).alias("month_start"))
+    for name, ncs in (("opened", opened), ("closed", closed)):
+        counts = ncs.where(F.col(f"{name}_date").isNotNull()).groupBy(first_day(f"{name}_date").alias("month_start"))
+        out = out.join(counts.agg(F.count(F.lit(1)).alias(f"{name}_count")), "month_start", "left")
+    return out
+
+
+def opened_closed_series(spark: SparkSession, source: str, grain: str = "month", segments=None, period=None) -> DataFrame:
+    """Series of NCs opened and closed, every month (or other grain) kept, optionally under both filters."""
+    return opened_closed_series_df(model_for(spark, source), grain, segments, period)
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
+    FeatureHasher,
     HashingTF,
     IDF,
     IndexToString,
@@ -123,20 +124,21 @@ def nc_rework_classifier(
     """Probability that an NC turns into rework with a cost, learned from what is known at opening.
 
     Categorical fields are one-hot encoded, scores and month used as
-    numbers, the description hashed into word counts; a logistic
+    numbers, the customer and the description's words hashed; a logistic
     regression gives p_rework, its regularisation chosen by 3-fold
     cross-validated log loss on the training rows. Cost, conclusion and
     closing dates are never features.
     """
     examples = rework_examples(spark, source)
     train, held = _split(examples, holdout_every)
-    cats = ["segment", "customer", "family", "phase", "methodology"]
+    cats = ["segment", "family", "phase", "methodology"]
     pipeline = Pipeline(stages=[
         StringIndexer(inputCols=cats, outputCols=[f"{c}_i" for c in cats], handleInvalid="keep"),
         OneHotEncoder(inputCols=[f"{c}_i" for c in cats], outputCols=[f"{c}_v" for c in cats], handleInvalid="keep"),
+        FeatureHasher(inputCols=["customer"], outputCol="customer_v", numFeatures=1 << 12),
         RegexTokenizer(inputCol="text", outputCol="words", pattern=WORDS, toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 12),
-        VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["month", "s1", "s2", "s3", "tf"], outputCol="features"),
+        VectorAssembler(inputCols=[f"{c}_v" for c in cats] + ["customer_v", "month", "s1", "s2", "s3", "tf"], outputCol="features"),
     ]).fit(train)
     logistic = LogisticRegression(featuresCol="features", labelCol="label", elasticNetParam=0.0, maxIter=100)
     search = CrossValidator(

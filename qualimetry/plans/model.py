@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualimetry.config import DEFAULT, ModelConfig
+from qualimetry.functions.dates import month_parts
 from qualimetry.functions.text import norm_key, parse_int_text
+from qualimetry.operators.filters import filter_period, filter_segments
 from qualimetry.plans.facts import (
     fact_invoice_lines_df,
     fact_nonconformities_df,
@@ -50,17 +53,26 @@ class QualityModel:
     def invoices(self) -> DataFrame:
         return fact_invoice_lines_df(self.source)
 
+    def nc_opened(self, start, end) -> DataFrame:
+        """NCs opened from ``start`` to ``end``, both included."""
+        return filter_period(self.nc, "opened_date", start, end)
+
+    def invoices_issued(self, start, end) -> DataFrame:
+        """Invoice fact rows issued from ``start`` to ``end``, both included."""
+        return filter_period(self.invoices, "issued_date", start, end)
+
     def invoices_with_num(self) -> DataFrame:
         """Invoice fact rows with ``work_order_num``, their work-order number read as an integer."""
         return self.invoices.withColumn("work_order_num", parse_int_text("work_order_no"))
 
-    def work_order_groups(self, key: str) -> DataFrame:
+    def work_order_groups(self, key: str, segments: Sequence[str] | None = None) -> DataFrame:
         """Distinct (work_order_num, key) pairs of the work-order fact, segment normalised.
 
         Revenue reaches segments and customers only through these pairs; an
-        invoice counts once in each group its number belongs to.
+        invoice counts once in each group its number belongs to. With
+        ``segments`` only work orders of those segments count.
         """
-        wo = self.work_orders
+        wo = self.work_orders if segments is None else filter_segments(self.work_orders, segments)
         value = norm_key("segment") if key == "segment" else F.col(key)
         return wo.where(F.col("work_order_num").isNotNull()).select("work_order_num", value.alias(key)).distinct()
 
@@ -83,6 +95,13 @@ class PublishedModel(QualityModel):
     def invoices(self) -> DataFrame:
         return self.table("fact_invoice_lines").read()
 
+    # Facts are stored by month, so a period opens only the folders of its months.
+    def nc_opened(self, start, end) -> DataFrame:
+        return filter_period(self.table("fact_nonconformities").read(parts=month_parts(start, end)), "opened_date", start, end)
+
+    def invoices_issued(self, start, end) -> DataFrame:
+        return filter_period(self.table("fact_invoice_lines").read(parts=month_parts(start, end)), "issued_date", start, end)
+
 
 def model_for(spark: SparkSession, source: str, config: ModelConfig = DEFAULT) -> QualityModel:
     return QualityModel.from_path(spark, source, config)

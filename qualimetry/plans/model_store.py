@@ -8,11 +8,13 @@ committed is recognised by its commit label and not repeated.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qualimetry.functions.dates import month_start
+from qualimetry.functions.dates import month_parts, month_start
+from qualimetry.operators.joins import join_null_safe
 from qualimetry.plans.dimensions import (
     DIM_CUSTOMERS_SQL,
     DIM_SEGMENTS_SQL,
@@ -122,17 +124,6 @@ def publish_quality_model(spark: SparkSession, source: str, target: str | None =
 # --- month replacement ------------------------------------------------------
 
 
-def month_parts(first: str, last: str) -> list[str]:
-    """First days of the months from ``first`` to ``last`` ('YYYY-MM'), inclusive, as text."""
-    y, m = map(int, first.split("-"))
-    ly, lm = map(int, last.split("-"))
-    out = []
-    while (y, m) <= (ly, lm):
-        out.append(dt.date(y, m, 1).isoformat())
-        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-    return out
-
-
 def rebuild_nc_months(src: ErpSource, table: SnapshotTable, first: str, last: str) -> int:
     """Rebuild the stored NC fact for opening months ``first``..``last`` only; other months stay.
 
@@ -177,13 +168,14 @@ def classify_keys(previous: DataFrame, new: DataFrame, key: str) -> DataFrame:
     The comparison is exact: rows of one side missing from the other (with
     their multiplicity) come from ``exceptAll`` in both directions.
     """
-    pk = previous.select(key).distinct().withColumn("__p", F.lit(1))
-    nk = new.select(key).distinct().withColumn("__n", F.lit(1))
+    sides = previous.select(key, F.lit(1).alias("__p"), F.lit(None).cast("int").alias("__n")).unionByName(
+        new.select(key, F.lit(None).cast("int").alias("__p"), F.lit(1).alias("__n"))
+    ).groupBy(key).agg(F.max("__p").alias("__p"), F.max("__n").alias("__n"))
     diff = (
         previous.exceptAll(new).select(key).unionByName(new.exceptAll(previous).select(key))
         .distinct().withColumn("__d", F.lit(1))
     )
-    both = pk.join(nk, key, "full").join(diff, key, "left")
+    both = join_null_safe(sides, diff, [key], "left")
     action = (
         F.when(F.col("__p").isNull(), F.lit("new"))
         .when(F.col("__n").isNull(), F.lit("gone"))
@@ -194,49 +186,54 @@ def classify_keys(previous: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
 
 def merge_by_key(
-    table: SnapshotTable, new: DataFrame, key: str, key_filter: Column | None = None, label: str = "merged"
+    table: SnapshotTable, new: DataFrame, key: str, buckets: Iterable[int] | None = None, label: str = "merged"
 ) -> dict[str, int]:
     """Merge ``new`` into the stored keyed table: new and changed keys replace, gone keys leave.
 
     Only hash buckets holding a touched key are rewritten; the others stay
-    as stored. With ``key_filter`` only keys passing it take part (a slice of
-    a larger merge). Returns the number of distinct keys per action.
+    as stored. With ``buckets`` only keys of those buckets take part (a slice
+    of a larger merge) and only they are read. Returns the number of distinct
+    keys per action.
     """
-    previous = table.read()
-    if key_filter is not None:
-        previous, new = previous.where(key_filter), new.where(key_filter)
     shared_dir(new.sparkSession)
-    # Reliable checkpoint in the shared folder: the comparison is read three times below.
-    actions = classify_keys(previous, new, key).checkpoint(eager=True)
+    if buckets is None:
+        previous = table.read()
+    else:
+        buckets = list(buckets)
+        previous, new = table.read(parts=map(str, buckets)), new.where(key_bucket(key).isin(buckets))
+    # Reliable checkpoints in the shared folder: the new rows and the comparison are both read several times below.
+    new = new.checkpoint()
+    actions = classify_keys(previous, new, key).checkpoint()
     counts = {r.action: r.n for r in actions.groupBy("action").agg(F.count(F.lit(1)).alias("n")).collect()}
     touched = actions.where(F.col("action") != "same").select(key, "action")
-    buckets = [str(r[0]) for r in touched.select(key_bucket(key)).distinct().collect()]
-    stored = table.read()
-    kept = stored.where(key_bucket(key).cast("string").isin(buckets)).join(touched.select(key), key, "left_anti")
-    incoming = new.join(touched.where(F.col("action").isin("new", "changed")).select(key), key, "left_semi")
+    changed = [str(r[0]) for r in touched.select(key_bucket(key)).distinct().collect()]
+    kept = join_null_safe(table.read(parts=changed), touched.select(key), [key], "left_anti")
+    incoming = join_null_safe(new, touched.where(F.col("action").isin("new", "changed")).select(key), [key], "left_semi")
     # With no touched bucket this commits no rows and only records the label.
-    table.replace_parts(kept.unionByName(incoming), key_bucket(key), buckets, label=label)
+    table.replace_parts(kept.unionByName(incoming), key_bucket(key), changed, label=label)
     return {a: int(counts.get(a, 0)) for a in ("new", "changed", "same", "gone")}
 
 
-def merge_in_slices(
-    table: SnapshotTable, new: DataFrame, key: str, merge_id: str, slices: int = 10, stop_after: int | None = None
-) -> int:
-    """Apply a merge in ``slices`` key slices, one commit each, resumable.
+def merge_slice(table: SnapshotTable, new: DataFrame, key: str, merge_id: str, number: int, slices: int = 10) -> None:
+    """One slice of a merge: every ``slices``-th hash bucket, committed with the label ``merge_id:number``."""
+    merge_by_key(table, new, key, range(number, MERGE_BUCKETS, slices), label=f"{merge_id}:{number}")
 
-    Each slice commit is labelled ``merge_id:slice``; a restart reads the
-    label of the latest commit and continues with the next slice, so no
-    slice is applied twice or skipped. ``stop_after`` stops once that many
-    slices are committed in total. Returns the number of committed slices.
+
+def merge_in_slices(table: SnapshotTable, new: DataFrame, key: str, merge_id: str, slices: int = 10) -> int:
+    """Apply a merge in ``slices`` slices of hash buckets, one commit each, resumable.
+
+    A restart reads the label of the latest commit and continues with the
+    next slice, so no slice is applied twice or skipped. Returns the number
+    of committed slices.
     """
     snap = table.snapshot()
     done = 0
     if snap is not None and snap.label and snap.label.startswith(merge_id + ":"):
         done = int(snap.label.split(":")[1]) + 1
+    shared_dir(new.sparkSession)
+    new = new.checkpoint()
     for i in range(done, slices):
-        if stop_after is not None and i >= stop_after:
-            return i
-        merge_by_key(table, new, key, F.pmod(F.col(key), F.lit(slices)) == i, label=f"{merge_id}:{i}")
+        merge_slice(table, new, key, merge_id, i, slices)
     return slices
 
 
@@ -262,7 +259,7 @@ def upsert_first_entries(table: SnapshotTable, groups: DataFrame, label: str) ->
     """
     buckets = [str(r[0]) for r in groups.select(_group_bucket()).distinct().collect()]
     snap = table.snapshot()
-    stored = table.read(snap).where(_group_bucket().cast("string").isin(buckets)) if snap else groups.limit(0)
+    stored = table.read(snap, buckets) if snap else groups.limit(0)
     merged = stored.unionByName(groups).groupBy(*WORK_ORDER_KEYS).agg(F.min("first_entry_date").alias("first_entry_date"))
     table.replace_parts(merged, _group_bucket(), buckets, label=label)
 

@@ -16,6 +16,7 @@ from qualimetry.functions.dates import month_start
 from qualimetry.functions.measures import cost_to_revenue, is_rework
 from qualimetry.functions.text import norm_key
 from qualimetry.operators.joins import join_null_safe
+from qualimetry.operators.ranking import dense_ranks
 from qualimetry.plans.facts import eligible_invoice_lines
 from qualimetry.plans.kpis import _FACTS_SQL, _RATIO_SQL
 from qualimetry.plans.model import QualityModel, model_for
@@ -92,11 +93,9 @@ def customer_revenue_rank_by_year(spark: SparkSession, source: str) -> DataFrame
         ],
         how="inner",
     ).where(F.col("customer_id").isNotNull())
-    year = Window.partitionBy("year")
-    return per.select(
-        "year", "customer_id", F.col("revenue").cast("decimal(29,2)").alias("revenue"), "lines",
-        F.dense_rank().over(year.orderBy(F.desc("revenue"))).alias("rank"),
-        F.try_divide(F.col("revenue").cast("double"), F.nullif(F.sum("revenue").over(year), F.lit(0)).cast("double")).alias("share"),
+    return dense_ranks(per, ["year"], "revenue").select(
+        "year", "customer_id", F.col("revenue").cast("decimal(29,2)").alias("revenue"), "lines", "rank",
+        F.try_divide(F.col("revenue").cast("double"), F.nullif("total", F.lit(0)).cast("double")).alias("share"),
     )
 
 
@@ -166,19 +165,11 @@ def duplicated_invoice_line_audit(spark: SparkSession, source: str) -> DataFrame
 
 
 def item_revenue_concentration(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue per item with its dense rank and the cumulative share of all revenue.
-
-    The ranking window runs over one row per item code.
-    """
+    """Revenue per item with its dense rank and the cumulative share of all revenue."""
     inv = model_for(spark, source).invoices
     per = inv.groupBy("item_code").agg(F.sum("line_value").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("lines"))
-    order = Window.orderBy(F.desc_nulls_last("revenue"))
-    running = F.sum("revenue").over(order.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.sum("revenue").over(Window.partitionBy())
-    share = F.when(F.col("revenue").isNull() | (total == 0), F.lit(None).cast("double")).otherwise(
-        running.cast("double") / total.cast("double")
-    )
-    return per.select("item_code", "revenue", "lines", F.dense_rank().over(order).alias("rank"), share.alias("cum_share"))
+    share = F.when(F.col("revenue").isNotNull() & (F.col("total") != 0), F.col("running").cast("double") / F.col("total").cast("double"))
+    return dense_ranks(per, [], "revenue").select("item_code", "revenue", "lines", "rank", share.alias("cum_share"))
 
 
 def _segment_year_cost_revenue(model: QualityModel) -> DataFrame:

@@ -28,7 +28,8 @@ def unique_entries(entries: DataFrame) -> DataFrame:
 
 
 def dedupe_time_entries_df(src: ErpSource) -> DataFrame:
-    return unique_entries(src.table("time_entries"))
+    # Copies are equal in every column; comparing whole rows hashes where picking a row's text would sort.
+    return src.table("time_entries").distinct()
 
 
 def dedupe_time_entries(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -93,7 +94,11 @@ def workstation_minutes_by_month(spark: SparkSession, source: str) -> DataFrame:
 
 
 def orphan_time_entries(spark: SparkSession, source: str) -> DataFrame:
-    """Company bookings that reach no company work order, with the reason."""
+    """Company bookings that reach no company work order, with the reason.
+
+    The reason is worked out per step, so the bookings are joined once and a
+    step with very many of them can be split at run time.
+    """
     src = ErpSource(spark, source)
     cid = src.config.company_id
     entries = unique_entries(src.company("time_entries")).select("entry_id", "step_id")
@@ -101,13 +106,15 @@ def orphan_time_entries(spark: SparkSession, source: str) -> DataFrame:
     own = steps_all.where(F.col("company_id") == cid).select("step_id", F.col("work_order_id").alias("__wo"))
     other = steps_all.where(F.col("company_id") != cid).select("step_id").distinct().withColumn("__other", F.lit(True))
     wo = src.company("work_orders").select(F.col("work_order_id").alias("__wo"), F.lit(True).alias("__has_wo"))
-    joined = entries.join(own, "step_id", "left").join(other, "step_id", "left").join(wo, "__wo", "left")
     reason = (
-        F.when(F.col("__wo").isNull() & F.col("__other").isNotNull(), F.lit("step_other_company"))
-        .when(F.col("__wo").isNull(), F.lit("no_step"))
-        .when(F.col("__has_wo").isNull(), F.lit("no_work_order"))
+        F.when(F.col("__has_wo").isNotNull(), F.lit("reached"))
+        .when(F.col("__wo").isNotNull(), F.lit("no_work_order"))
+        .when(F.col("__other").isNotNull(), F.lit("step_other_company"))
+        .otherwise(F.lit("no_step"))
     )
-    return joined.select("entry_id", "step_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+    steps = own.join(other, "step_id", "full").join(wo, "__wo", "left").select("step_id", reason.alias("__reason"))
+    joined = entries.join(steps, "step_id", "left")
+    return joined.select("entry_id", "step_id", F.coalesce("__reason", F.lit("no_step")).alias("reason")).where(F.col("reason") != "reached")
 
 
 def step_skew_profile(spark: SparkSession, source: str, top: int = 20) -> DataFrame:

@@ -25,7 +25,11 @@ def validate_erp_sources_df(src: ErpSource) -> DataFrame:
         ("wo_number_not_integer", "work_orders", wo.agg(F.count_if(bad_number))),
         ("score_not_integer", "nonconformities", ncs.agg(F.count_if(bad_score))),
         ("cost_not_number", "nonconformities", ncs.agg(F.count_if(is_bad_cost_text("cost_text")))),
-        ("te_unknown_step", "time_entries", src.company("time_entries").join(steps, "step_id", "left_anti").agg(F.count(F.lit(1)))),
+        (
+            "te_unknown_step", "time_entries",
+            src.company("time_entries").groupBy("step_id").agg(F.count(F.lit(1)).alias("n"))
+            .join(steps, "step_id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0))),
+        ),
         (
             "nc_unknown_work_order", "nonconformities",
             ncs.join(wo.select("work_order_id"), "work_order_id", "left_anti").agg(F.count(F.lit(1))),

@@ -20,14 +20,16 @@ same guarantees from it; this keeps the jobs runnable with plain Parquet.
 from __future__ import annotations
 
 import json
+import re
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 PART_COLUMN = "part_key"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -66,31 +68,28 @@ class SnapshotTable:
         parts = tuple(sorted({(r.write_id, r.part) for r in rows if r.write_id is not None}, key=str))
         return Snapshot(rows[0].version, parts, StructType.fromJson(json.loads(rows[0].schema)), rows[0].label)
 
-    def read(self, snap: Snapshot | None = None) -> DataFrame:
-        """Rows of a version (the latest by default), with the table's own columns only."""
+    def read(self, snap: Snapshot | None = None, parts: Iterable[str | None] | None = None) -> DataFrame:
+        """Rows of a version (the latest by default), with the table's own columns only.
+
+        One scan opens the folders of the live parts, however many writes they
+        come from; with ``parts`` only the folders of those parts.
+        """
         snap = snap or self.snapshot()
         if snap is None:
             raise FileNotFoundError(f"no committed version at {self.root}")
-        out = None
-        by_write: dict[str, list[str | None]] = {}
-        for write_id, part in snap.parts:
-            by_write.setdefault(write_id, []).append(part)
-        for write_id, parts in sorted(by_write.items()):
-            path = f"{self.root}/data/{write_id}"
-            if self.partitioned:
-                schema = StructType(snap.schema.fields + [StructField(PART_COLUMN, StringType(), True)])
-                df = self.spark.read.schema(schema).parquet(path)
-                wanted = [p for p in parts if p is not None]
-                cond = F.col(PART_COLUMN).isin(wanted)
-                if None in parts:
-                    cond = cond | F.col(PART_COLUMN).isNull()
-                df = df.where(cond).drop(PART_COLUMN)
-            else:
-                df = self.spark.read.schema(snap.schema).parquet(path)
-            out = df if out is None else out.unionByName(df)
-        if out is None:
-            out = self.spark.createDataFrame([], snap.schema)
-        return out
+        wanted = None if parts is None else set(parts)
+        folders = [self._folder(w, p) for w, p in snap.parts if wanted is None or p in wanted]
+        if not folders:
+            return self.spark.createDataFrame([], snap.schema)
+        return self.spark.read.schema(snap.schema).parquet(*folders)
+
+    def _folder(self, write_id: str, part: str | None) -> str:
+        path = f"{self.root}/data/{write_id}"
+        if not self.partitioned:
+            return path
+        # Spark writes these characters of a partition value as % and their code.
+        name = NULL_PARTITION if part is None else re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", part)
+        return f"{path}/{PART_COLUMN}={name}"
 
     # --- writing ------------------------------------------------------------
 
@@ -98,7 +97,8 @@ class SnapshotTable:
         write_id = uuid.uuid4().hex
         path = f"{self.root}/data/{write_id}"
         if self.partitioned:
-            keyed = df.withColumn(PART_COLUMN, part_value.cast("string"))
+            # Rows of a part are brought together, a large part in several tasks, so parts have few files.
+            keyed = df.withColumn(PART_COLUMN, part_value.cast("string")).hint("rebalance", PART_COLUMN)
             keyed.write.mode("errorifexists").partitionBy(PART_COLUMN).parquet(path)
             return write_id, _written_parts(self.spark, path)
         df.write.mode("errorifexists").parquet(path)
