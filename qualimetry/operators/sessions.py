@@ -55,3 +55,17 @@ def sessions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds
             F.sum(value).alias("minutes"),
         )
     )
+
+
+def merge_sessions(found: DataFrame, keys: list[str], gap_seconds: int) -> DataFrame:
+    """Sessions as ``sessions`` returns them, with those of a key that lie within the gap of each other made one."""
+    order = Window.partitionBy(*keys).orderBy("session_start", "session_end")
+    ended = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = ended.isNull() | (F.col("session_start") > ended + F.make_dt_interval(secs=F.lit(gap_seconds)))
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        found.withColumn("__begins", F.when(begins, F.col("session_start")))
+        .withColumn("__start", F.max("__begins").over(upto))
+        .groupBy(*keys, F.col("__start").alias("session_start"))
+        .agg(F.max("session_end").alias("session_end"), F.sum("entries").alias("entries"), F.sum("minutes").alias("minutes"))
+    )

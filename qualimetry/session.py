@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(master: str | None = None, app_name: str = "qualimetry", shuffle_partitions: int | None = None) -> SparkSession:
     """Session with AQE (partition coalescing and skew-join splitting) and UTC time.
 
@@ -21,6 +24,8 @@ def build_session(master: str | None = None, app_name: str = "qualimetry", shuff
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streams remember every booking id; RocksDB keeps that on disk instead of the heap.
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     )
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -1,9 +1,8 @@
 """Streaming jobs over time entries read in arrival order.
 
 Bookings arrive as Parquet files in a folder (one file per delivery); the
-stream reads them in arrival order. Resent copies repeat an entry_id up to a
-few days of ``recorded_ts`` later; ``dropDuplicatesWithinWatermark`` drops
-them while keeping its seen-key state bounded by the watermark.
+stream reads them in arrival order. Resent copies repeat an entry_id and are
+dropped; no booking is dropped for being late.
 
 Results are committed per micro-batch into :class:`SnapshotTable` tables,
 labelled with the batch id. After a restart Spark replays at most the last
@@ -21,11 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from qualimetry.config import DEFAULT, ModelConfig
+from qualimetry.operators.sessions import merge_sessions, sessions
 from qualimetry.sources.erp import ERP_SCHEMAS
 from qualimetry.sources.snapshot_table import SnapshotTable
 
-RESEND_WINDOW = "4 days"
-
 
 def booking_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Time entries arriving as files in ``folder``, oldest file first."""
@@ -37,17 +35,13 @@ def booking_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each entry_id once: its first arrival; later resent copies are dropped.
+    """Each entry_id once: its first arrival; resent copies are dropped.
 
-    Watermarks need a zoned timestamp, so the arrival time is a cast copy of
-    the wall-clock ``recorded_ts``; only its order and distances matter here.
+    The ids seen so far stay in the state store, so a booking counts however
+    late it arrives. That state grows by one id per booking; ``build_session``
+    keeps it on the executors' disks.
     """
-    return (
-        stream.withColumn("__arrival", F.col("recorded_ts").cast("timestamp"))
-        .withWatermark("__arrival", RESEND_WINDOW)
-        .dropDuplicatesWithinWatermark(["entry_id"])
-        .drop("__arrival")
-    )
+    return stream.dropDuplicates(["entry_id"])
 
 
 def committed_batch(table: SnapshotTable) -> int:
@@ -200,9 +194,7 @@ def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps:
         df = df.persist()
         months = [r[0] for r in df.select(F.trunc("window_start", "month").cast("string")).distinct().collect()]
         snap = result.snapshot()
-        in_months = (
-            result.read(snap).where(F.trunc("window_start", "month").cast("string").isin(months)) if snap else df.limit(0)
-        )
+        in_months = result.read(snap, months) if snap else df.limit(0)
         updated = df.select("workstation", "window_start").withColumn("__upd", F.lit(1))
         kept = in_months.alias("s").join(
             updated.alias("u"),
@@ -227,9 +219,12 @@ def _first_booking(key, frames, state: GroupState):
     """Emit the first-arriving booking of a work order once; afterwards the state says 'alerted'."""
     if state.exists:
         return
-    batch = pd.concat(list(frames), ignore_index=True).sort_values(["recorded_ts", "entry_id"], kind="stable")
+    first = None
+    for frame in frames:
+        first = pd.concat([first, frame]) if first is not None else frame
+        first = first.sort_values(["recorded_ts", "entry_id"], kind="stable").head(1)
     state.update((True,))
-    yield batch.head(1)[["work_order_id", "work_order_no", "entry_id", "entry_ts", "recorded_ts"]]
+    yield first[["work_order_id", "work_order_no", "entry_id", "entry_ts", "recorded_ts"]]
 
 
 def stream_first_booking_alerts(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame) -> DataFrame:
@@ -290,18 +285,16 @@ SESSION_BUCKETS = 64
 
 
 def stream_operator_sessions(spark: SparkSession, folder: str, out: str, gap_hours: int = 2) -> DataFrame:
-    """Session windows of each operator's bookings, recomputed for operators a batch touches.
+    """Session windows of each operator's bookings, merged as bookings arrive.
 
-    Bookings are stored by operator bucket. Each batch appends its bookings
-    and recomputes the sessions of the buckets it touched from their stored
-    bookings, so a late booking that bridges two sessions merges them, and
-    the final sessions do not depend on how the stream was batched.
+    A batch's bookings form sessions of their own, which are merged with the
+    stored ones within the gap. A late booking that bridges two sessions joins
+    them, so the result does not depend on how the stream was batched, and a
+    batch costs its own bookings and the sessions of the buckets it touches.
     """
-    from qualimetry.operators.sessions import sessions
-
-    bookings = SnapshotTable(spark, f"{out}/bookings", partitioned=True)
     result = SnapshotTable(spark, f"{out}/sessions", partitioned=True)
     bucket = F.pmod(F.xxhash64("operator_id"), F.lit(SESSION_BUCKETS))
+    gap = gap_hours * 3600
     stream = first_arrivals(booking_stream(spark, folder)).where(
         (F.col("company_id") == DEFAULT.company_id) & F.col("operator_id").isNotNull()
     ).select("operator_id", "entry_id", "entry_ts", "minutes")
@@ -310,12 +303,12 @@ def stream_operator_sessions(spark: SparkSession, folder: str, out: str, gap_hou
         if batch_id <= committed_batch(result):
             return
         df = df.persist()
-        if batch_id > committed_batch(bookings):
-            bookings.append(df, label=str(batch_id), part_value=bucket)
         touched = [str(r[0]) for r in df.select(bucket).distinct().collect()]
-        history = bookings.read().where(bucket.cast("string").isin(touched))
-        fresh = sessions(history, ["operator_id"], "entry_ts", "entry_id", gap_hours * 3600, "minutes")
-        result.replace_parts(fresh, F.pmod(F.xxhash64("operator_id"), F.lit(SESSION_BUCKETS)), touched, label=str(batch_id))
+        found = sessions(df, ["operator_id"], "entry_ts", "entry_id", gap, "minutes")
+        snap = result.snapshot()
+        if snap:
+            found = merge_sessions(result.read(snap, touched).unionByName(found), ["operator_id"], gap)
+        result.replace_parts(found, bucket, touched, label=str(batch_id))
         df.unpersist()
 
     run_to_end(stream, handle, f"{out}/_checkpoint")
