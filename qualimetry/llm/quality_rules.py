@@ -31,8 +31,9 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in three-word windows that occur again: equal windows are neighbours once sorted."""
-    window = lambda word, i: F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))
-    windows = F.sort_array(F.slice(F.transform(words, window), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))))
+    hashes = lambda all_: F.transform(all_, lambda word, i: F.struct(F.xxhash64(word, F.get(all_, i + 1), F.get(all_, i + 2)).alias("h"), i.alias("i")))
+    # A filter on the result may carry this expression to the text, so the words are bound here and not found anew for each of them.
+    windows = _with(words, lambda all_: F.sort_array(F.slice(hashes(all_), F.lit(1), F.greatest(F.size(all_) - 2, F.lit(0)))))
     again = lambda all_: F.filter(all_, lambda w, i: (w["h"] == F.get(all_, i + 1)["h"]) | (w["h"] == F.get(all_, i - 1)["h"]))
     gaps = lambda places: F.transform(places, lambda p, i: F.least(F.coalesce(F.get(places, i + 1) - p, F.lit(3)), F.lit(3)))
     starts = _with(windows, lambda all_: F.sort_array(F.transform(again(all_), lambda w: w["i"])))
