@@ -182,6 +182,6 @@ def identify_languages(docs: DataFrame, samples: dict[str, bytes], text: str = "
 def document_languages(spark: SparkSession, source: str) -> DataFrame:
     """Predicted language of every document, learned from labelled documents outside a held-out third."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(F.lit(1))
     samples = language_samples(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", "text"), samples).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

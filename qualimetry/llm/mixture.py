@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: f
     for turn in range(PASSES):
         fits = F.col("__size") <= F.col("__left") if turn == 0 else (F.col("copies") == whole) & (F.col("__size") <= F.col("__left"))
         chosen = chosen.withColumn("__upto", F.when(fits, F.sum(F.when(fits, F.col("__size"))).over(one.orderBy("__part"))))
-        took = F.coalesce(F.col("__upto") <= F.col("__left"), F.lit(False))
+        took = F.coalesce(F.col("__upto") <= F.col("__left"), F.lit(False)) & (F.col("copies") < max_epochs)
         chosen = chosen.withColumn("__took", took).withColumns({
             "copies": F.col("copies") + F.col("__took").cast("int"),
             "__left": F.col("__left") - F.coalesce(F.sum(F.when(F.col("__took"), F.col("__size"))).over(one), F.lit(0)),

@@ -9,7 +9,9 @@ from qualimetry.llm.bloom import possible_members
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 #: Sites listed as spam. They are blocked where no rule says otherwise.
-SPAM_SITES = ["cheap-pills.example.com/", "free-bets.example.com/"]
+SPAM_SITES = [
+    "ads-track.example.org/", "adult-x.example.net/", "casino-win.example.org/", "cheap-pills.example.com/", "free-bets.example.com/", "spam-farm.example.org/",
+]
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:

@@ -130,6 +130,8 @@ def test_text_measures(docs, rows):
 
     got = quality_rules.apply_quality_rules(docs)
     assert Counter(tuple(r) for r in got.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()) == Counter((r[0], *measures(r[1])) for r in rows)
+    # The filter moves below the measures; a text of many words must not be split anew for each of them.
+    assert got.where("passed").count() == sum(r.passed for r in got.select("passed").collect())
 
 
 def test_quality_rules(spark):
@@ -217,6 +219,13 @@ def test_mixture(spark):
     assert sorted(map(str, got)) == sorted(map(str, mixed.collect()))
 
 
+def test_documents_without_words_are_not_repeated_beyond_the_limit(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "", "x"), (3, None, "x"), (4, "w " * 90, "y")], "doc_id bigint, text string, source string")
+    weights = spark.createDataFrame([("x", 9), ("y", 1)], "source string, weight int")
+    got = {r.doc_id: r.copies for r in mixture.mix_sources(docs, weights, mixture.word_count()).collect()}
+    assert got[1] == 3 and max(got.values()) == 3
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     bench = spark.createDataFrame([(1, "a b c d e f g h")], "item_id bigint, text string")
