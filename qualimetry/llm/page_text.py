@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from qualimetry.llm.url_rules import host_and_path
 from qualimetry.plans.storage import new_run_dir
 
-#: A text outside the article that stands in the same place of this many pages of a host, and never differs, is furniture.
+#: A text that stands in the same place of this many pages of a host with different contents, and never differs, is furniture.
 SAME_ON_PAGES = 3
 #: Wrappers of this many bytes in all are sent to every task; more are joined by host.
 BROADCAST_BYTES = 8 << 20
@@ -113,8 +113,15 @@ def squeezed(labels: list[str]) -> tuple[list[str], list[int]]:
     return out, place
 
 
-#: A wrapper is a list of parts (label, optional?, pages with it, smallest and largest hash of its text).
-Wrapper = list[tuple[str, bool, int, int, int]]
+#: A wrapper is a list of parts (label, optional?, contents of pages with it, smallest and largest hash of its text).
+Wrapper = list[tuple[str, bool, list[int], int, int]]
+#: What a wrapper knows of a text that differs between pages; of one that never does it knows the hash.
+DIFFERS = 0
+
+
+def contents(*hashes: list[int]) -> list[int]:
+    """The smallest different ones, as many as it takes to tell furniture; so copies of a page count once."""
+    return sorted(set().union(*hashes))[:SAME_ON_PAGES]
 
 
 def aligned(a: Wrapper, b: Wrapper) -> Wrapper:
@@ -123,29 +130,24 @@ def aligned(a: Wrapper, b: Wrapper) -> Wrapper:
     out: Wrapper = []
     for kind, a0, a1, b0, b1 in SequenceMatcher(None, bare(a), bare(b), autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [(max(x[0], y[0]), x[1] or y[1], x[2] + y[2], min(x[3], y[3]), max(x[4], y[4])) for x, y in zip(a[a0:a1], b[b0:b1])]
+            out += [(max(x[0], y[0]), x[1] or y[1], contents(x[2], y[2]), min(x[3], y[3]), max(x[4], y[4])) for x, y in zip(a[a0:a1], b[b0:b1])]
         else:
             out += [(x[0], True, *x[2:]) for x in [*a[a0:a1], *b[b0:b1]]]
     return out
 
 
-def furniture(wrapper: Wrapper, labels: list[str]) -> set[int]:
-    """Places in a page's squeezed labels whose text is the same wherever the host has it."""
+def known_slots(wrapper: list[tuple[str, int | None]], labels: list[str]) -> dict[int, int]:
+    """What the wrapper knows of the texts at places in a page's squeezed labels."""
     bare = [x.rstrip("+") for x in labels]
-    found = set()
-    for a, b, n in SequenceMatcher(None, [p[0].rstrip("+") for p in wrapper], bare, autojunk=False).get_matching_blocks():
-        for k in range(n):
-            label, _, pages, low, high = wrapper[a + k]
-            if label[0] == "#" and label[-1] != "+" and pages >= SAME_ON_PAGES and low == high:
-                found.add(b + k)
-    return found
+    blocks = SequenceMatcher(None, [label.rstrip("+") for label, _ in wrapper], bare, autojunk=False).get_matching_blocks()
+    return {b + k: slot for a, b, n in blocks for k in range(n) if (slot := wrapper[a + k][1]) is not None}
 
 
-def main_text(tokens: list[tuple[str, str | None]], same: set[int], place: list[int]) -> str:
+def main_text(tokens: list[tuple[str, str | None]], slots: dict[int, int], place: list[int]) -> str:
     """The article's blocks; of a page without a marked article, the blocks that are neither furniture nor marked as such."""
     article = [text for label, text in tokens if text and label.startswith("#main")]
     if not article:
-        article = [text for (label, text), at in zip(tokens, place) if text and label.startswith("#free") and at not in same]
+        article = [text for (label, text), at in zip(tokens, place) if text and label.startswith("#free") and (not slots.get(at) or slots[at] != _hash(text))]
     return "\n\n".join(article)
 
 
@@ -156,13 +158,13 @@ def _hash(text: str) -> int:
 def _wrappers(rows: pd.DataFrame) -> Wrapper:
     merged: Wrapper = []
     for parts in rows.sort_values(["n", "skeleton"], ascending=[False, True])["parts"]:
-        one = [(p["label"], bool(p["optional"]), int(p["pages"]), int(p["low"]), int(p["high"])) for p in parts]
+        one = [(p["label"], bool(p["optional"]), [int(c) for c in p["contents"]], int(p["low"]), int(p["high"])) for p in parts]
         merged = aligned(merged, one) if merged else one
     return merged
 
 
-_PARTS = "array<struct<label:string,optional:boolean,pages:bigint,low:bigint,high:bigint>>"
-_NAMES = ("label", "optional", "pages", "low", "high")
+_PARTS = "array<struct<label:string,optional:boolean,contents:array<bigint>,low:bigint,high:bigint>>"
+_NAMES = ("label", "optional", "contents", "low", "high")
 
 
 def infer_wrappers(pages: DataFrame, markup: str = "html") -> DataFrame:
@@ -182,21 +184,28 @@ def infer_wrappers(pages: DataFrame, markup: str = "html") -> DataFrame:
                 texts = [0] * len(labels)
                 for (_, text), at in zip(tokens, place):
                     texts[at] = _hash(text) if text else 0
+                # Pages that differ only in menus, notices and the like have the same content.
+                content = [_hash("\n\n".join(text for label, text in tokens if text and not label.startswith("#off")))]
                 old = seen.get(key := (host, " ".join(labels)))
-                seen[key] = [old[0] + 1, list(map(min, old[1], texts)), list(map(max, old[2], texts))] if old else [1, texts, texts]
-            rows = [{"host": h, "skeleton": s, "n": n, "slots": [{"low": a, "high": b} for a, b in zip(low, high)]} for (h, s), (n, low, high) in seen.items()]
-            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("skeleton", pa.string()), ("n", pa.int64()), ("slots", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))]))
+                seen[key] = [old[0] + 1, contents(old[1], content), list(map(min, old[2], texts)), list(map(max, old[3], texts))] if old else [1, content, texts, texts]
+            rows = [{"host": h, "skeleton": s, "n": n, "contents": c, "slots": [{"low": a, "high": b} for a, b in zip(low, high)]} for (h, s), (n, c, low, high) in seen.items()]
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("host", pa.string()), ("skeleton", pa.string()), ("n", pa.int64()), ("contents", pa.list_(pa.int64())), ("slots", pa.list_(pa.struct([("low", pa.int64()), ("high", pa.int64())])))]))
 
     def merge(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = [dict(zip(_NAMES, p)) for p in _wrappers(rows)]
         return pd.DataFrame({"host": [key[0]], "skeleton": [str(key[-1])], "n": [int(rows["n"].sum())], "parts": [wrapper]})
 
-    rows = pages.select("host", markup).mapInArrow(shapes, "host string, skeleton string, n bigint, slots array<struct<low:bigint,high:bigint>>")
-    slots = rows.select("host", "skeleton", "n", F.posexplode("slots").alias("at", "slot"))
-    merged = slots.groupBy("host", "skeleton", "at").agg(F.sum("n").alias("n"), F.min("slot.low").alias("low"), F.max("slot.high").alias("high"))
+    rows = pages.select("host", markup).mapInArrow(shapes, "host string, skeleton string, n bigint, contents array<bigint>, slots array<struct<low:bigint,high:bigint>>")
+    slots = rows.select("host", "skeleton", "n", "contents", F.posexplode("slots").alias("at", "slot"))
+    some = lambda c: F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))), 1, SAME_ON_PAGES)
+    merged = slots.groupBy("host", "skeleton", "at").agg(
+        F.sum("n").alias("n"), some(F.when(F.col("at") == 0, F.col("contents"))).alias("contents"), F.min("slot.low").alias("low"), F.max("slot.high").alias("high")
+    )
     label = F.get(F.split("skeleton", " "), F.col("at"))
-    part = F.struct("at", F.struct(label.alias("label"), F.lit(False).alias("optional"), F.col("n").alias("pages"), "low", "high").alias("part"))
-    shaped = merged.groupBy("host", "skeleton").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(part)).alias("parts")).withColumn("parts", F.transform("parts", lambda p: p["part"]))
+    part = F.struct("at", label.alias("label"), "low", "high")
+    shaped = merged.groupBy("host", "skeleton").agg(F.max("n").alias("n"), some("contents").alias("contents"), F.sort_array(F.collect_list(part)).alias("parts"))
+    whole = lambda p: F.struct(p["label"].alias("label"), F.lit(False).alias("optional"), F.col("contents").alias("contents"), p["low"].alias("low"), p["high"].alias("high"))
+    shaped = shaped.select("host", "skeleton", "n", F.transform("parts", whole).alias("parts"))
     schema = f"host string, skeleton string, n bigint, parts {_PARTS}"
     shares = shaped.withColumn("share", F.pmod(F.xxhash64("skeleton"), F.lit(64))).groupBy("host", "share").applyInPandas(merge, schema)
     return shares.groupBy("host").applyInPandas(merge, schema).select("host", "parts")
@@ -214,15 +223,18 @@ def extract_main_text(pages: DataFrame, url: str = "url", markup: str = "html")
     spark = pages.sparkSession
     folder = new_run_dir(spark, "wrappers")
     infer_wrappers(pages.select(F.col("__host").alias("host"), F.col(markup).alias("html"))).write.parquet(folder)
-    wrappers = spark.read.parquet(folder).select(F.col("host").alias("__of"), F.to_json("parts").alias("__parts"))
+    told = lambda p: p["label"].startswith("#") & ~p["label"].endswith("+") & (F.size(p["contents"]) >= SAME_ON_PAGES)
+    slot = lambda p: F.when(told(p), F.when(p["low"] == p["high"], p["low"]).otherwise(DIFFERS))
+    parts = F.transform("parts", lambda p: F.struct(p["label"].alias("label"), slot(p).alias("slot")))
+    wrappers = spark.read.parquet(folder).select(F.col("host").alias("__of"), F.to_json(parts).alias("__parts"))
     size = wrappers.agg(F.sum(F.octet_length("__parts"))).first()[0] or 0
     joined = pages.join(F.broadcast(wrappers) if size <= BROADCAST_BYTES else wrappers, F.col("__host") == F.col("__of"), "left").drop("__of", "__host")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import json
 
-        read: dict[str, Wrapper] = {}
-        known: dict[tuple[str, str], set[int]] = {}
+        read: dict[str, list[tuple[str, int | None]]] = {}
+        known: dict[tuple[str, str], dict[int, int]] = {}
         for batch in batches:
             texts = []
             for page, parts in zip(batch[markup], batch["__parts"]):
@@ -233,8 +245,8 @@ def extract_main_text(pages: DataFrame, url: str = "url", markup: str = "html")
                         known.clear()
                         read.clear()
                     if parts not in read:
-                        read[parts] = [tuple(p[n] for n in _NAMES) for p in json.loads(parts)]
-                    known[key] = furniture(read[parts], labels)
+                        read[parts] = [(p["label"], p.get("slot")) for p in json.loads(parts)]
+                    known[key] = known_slots(read[parts], labels)
                 texts.append(main_text(tokens, known[key], place))
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(texts, pa.string())], [*names, "main_text"])
 

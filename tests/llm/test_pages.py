@@ -27,12 +27,18 @@ def test_main_text(spark):
     assert [got[10 + i] for i in range(4)] == ["\n\n".join([f"Story {i}", *["item"] * i]) for i in range(4)]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    rows = [(i, "https://a.example/", "plain < text") for i in range(3)] + [(10 + i, None, f"<nav>Menu {i}</nav>{'<aside>Ad</aside>' * i}<h1>Fish</h1><p>Story</p>") for i in range(4)]
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {**{i: "plain < text" for i in range(3)}, **{10 + i: "Fish\n\nStory" for i in range(4)}}
+
+
 def test_squeezed_and_aligned():
     assert page_text.squeezed(list("abbbcdcde"))[0] == ["a", "b+", "c+", "d+", "e"]
-    parts = lambda labels, low: [(x, False, 1, low, low) for x in labels]
+    parts = lambda labels, low: [(x, False, [low], low, low) for x in labels]
     both = page_text.aligned(parts(["<a", "#x", "</a"], 1), parts(["<a", "#x+", "#y", "</a"], 2))
     assert [(p[0], p[1]) for p in both] == [("<a", False), ("#x+", False), ("#y", True), ("</a", False)]
-    assert both[1][2:] == (2, 1, 2)
+    assert both[1][2:] == ([1, 2], 1, 2)
 
 
 def test_url_rules(spark):
