@@ -144,11 +144,18 @@ def known_slots(wrapper: list[tuple[str, int | None]], labels: list[str]) -> dic
 
 
 def main_text(tokens: list[tuple[str, str | None]], slots: dict[int, int], place: list[int]) -> str:
-    """The article's blocks; of a page without a marked article, the blocks that are neither furniture nor marked as such."""
-    article = [text for label, text in tokens if text and label.startswith("#main")]
-    if not article:
-        article = [text for (label, text), at in zip(tokens, place) if text and label.startswith("#free") and (not slots.get(at) or slots[at] != _hash(text))]
-    return "\n\n".join(article)
+    """The blocks that differ between the host's pages, without menus, notices and the like.
+
+    Where the wrapper cannot tell, a marked article is taken for the text, or the whole page if none is marked.
+    """
+    marked = any(text and label.startswith("#main") for label, text in tokens)
+    kept = []
+    for (label, text), at in zip(tokens, place):
+        if text and not label.startswith("#off"):
+            slot = slots.get(at)
+            if slot == DIFFERS or (label.startswith("#main") or not marked) and (slot is None or slot != _hash(text)):
+                kept.append(text)
+    return "\n\n".join(kept)
 
 
 def _hash(text: str) -> int:
@@ -212,7 +219,7 @@ def infer_wrappers(pages: DataFrame, markup: str = "html") -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
-    """``pages`` with ``main_text``, the article's blocks of text joined by empty lines; empty if there is none.
+    """``pages`` with ``main_text``, the page's own blocks of text joined by empty lines; empty if there is none.
 
     Null or empty markup gives an empty text. Pages without a host count as
     pages of one host. White space within a block is one space and character

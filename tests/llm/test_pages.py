@@ -33,6 +33,13 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert got == {**{i: "plain < text" for i in range(3)}, **{10 + i: "Fish\n\nStory" for i in range(4)}}
 
 
+def test_wrapper_decides_on_marked_pages(spark):
+    html = "<div>The Fish Site</div><h1>Title {0}</h1><article><p>Story {0}</p><div>Written by fishermen</div></article>"
+    rows = [(i, f"https://a.example/{i}", html.format(i)) for i in range(4)] + [(9, "https://b.example/", html.format(9))]
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {**{i: f"Title {i}\n\nStory {i}" for i in range(4)}, 9: "Story 9\n\nWritten by fishermen"}
+
+
 def test_squeezed_and_aligned():
     assert page_text.squeezed(list("abbbcdcde"))[0] == ["a", "b+", "c+", "d+", "e"]
     parts = lambda labels, low: [(x, False, [low], low, low) for x in labels]
