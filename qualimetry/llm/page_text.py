@@ -18,6 +18,8 @@ from qualimetry.plans.storage import new_run_dir
 
 #: A text that stands in the same place of this many pages of a host with different contents, and never differs, is furniture.
 SAME_ON_PAGES = 3
+#: About so many wrappers are merged by one task.
+MERGED_AT_ONCE = 64
 #: Wrappers of this many bytes in all are sent to every task; more are joined by host.
 BROADCAST_BYTES = 8 << 20
 
@@ -170,6 +172,14 @@ def _wrappers(rows: pd.DataFrame) -> Wrapper:
     return merged
 
 
+def first_shares(shapes: int) -> int:
+    """Into how many shares a host's shapes are dealt, so that each merge, of shapes or of shares, is of a bounded number."""
+    shares = MERGED_AT_ONCE
+    while shares * MERGED_AT_ONCE < shapes:
+        shares *= MERGED_AT_ONCE
+    return shares
+
+
 _PARTS = "array<struct<label:string,optional:boolean,contents:array<bigint>,low:bigint,high:bigint>>"
 _NAMES = ("label", "optional", "contents", "low", "high")
 
@@ -179,7 +189,8 @@ def infer_wrappers(pages: DataFrame, markup: str = "html") -> DataFrame:
 
     ``pages`` has ``host`` and the markup. Pages of one shape are first merged
     where they are read, then per shape; the shapes of a host are aligned in
-    shares and then together, so no task sees all pages of a large host.
+    shares, and these in fewer and fewer shares, as many times as the number of
+    shapes asks for. So no task sees all pages or all shapes of a large host.
     """
 
     def shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,8 +225,16 @@ def infer_wrappers(pages: DataFrame, markup: str = "html") -> DataFrame:
     whole = lambda p: F.struct(p["label"].alias("label"), F.lit(False).alias("optional"), F.col("contents").alias("contents"), p["low"].alias("low"), p["high"].alias("high"))
     shaped = shaped.select("host", "skeleton", "n", F.transform("parts", whole).alias("parts"))
     schema = f"host string, skeleton string, n bigint, parts {_PARTS}"
-    shares = shaped.withColumn("share", F.pmod(F.xxhash64("skeleton"), F.lit(64))).groupBy("host", "share").applyInPandas(merge, schema)
-    return shares.groupBy("host").applyInPandas(merge, schema).select("host", "parts")
+    folder = new_run_dir(pages.sparkSession, "shapes")
+    shaped.write.parquet(folder)
+    merged = pages.sparkSession.read.schema(schema).parquet(folder)
+    shares = first_shares(merged.groupBy("host").count().agg(F.max("count")).first()[0] or 0)
+    share = F.pmod(F.xxhash64("skeleton"), F.lit(shares))
+    while shares > 1:
+        merged = merged.withColumn("share", share).groupBy("host", "share").applyInPandas(merge, schema)
+        shares //= MERGED_AT_ONCE
+        share = F.pmod(F.col("skeleton").cast("long"), F.lit(shares))
+    return merged.groupBy("host").applyInPandas(merge, schema).select("host", "parts")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:

@@ -40,6 +40,15 @@ def test_wrapper_decides_on_marked_pages(spark):
     assert got == {**{i: f"Title {i}\n\nStory {i}" for i in range(4)}, 9: "Story 9\n\nWritten by fishermen"}
 
 
+def test_shapes_are_merged_a_few_at_a_time(spark, monkeypatch):
+    assert [page_text.first_shares(n) for n in (0, 64**2, 64**2 + 1, 64**3 + 1)] == [64, 64, 64**2, 64**3]
+    monkeypatch.setattr(page_text, "MERGED_AT_ONCE", 3)
+    shape = lambda i: "".join(f"<{'h1' if i >> k & 1 else 'p'}>Text {i} {k}</p>" for k in range(5))
+    rows = [(i, f"https://a.example/{i}", f"<div>The Fish Site</div><table></table>{shape(i)}") for i in range(32)]
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: "\n\n".join(f"Text {i} {k}" for k in range(5)) for i in range(32)}
+
+
 def test_squeezed_and_aligned():
     assert page_text.squeezed(list("abbbcdcde"))[0] == ["a", "b+", "c+", "d+", "e"]
     parts = lambda labels, low: [(x, False, [low], low, low) for x in labels]
