@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from qualimetry.llm.bloom import possible_members
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
-#: Sites listed as spam. They are blocked where no rule says otherwise.
-SPAM_SITES = [
-    "ads-track.example.org/", "adult-x.example.net/", "casino-win.example.org/", "cheap-pills.example.com/", "free-bets.example.com/", "spam-farm.example.org/",
-]
+#: Words in names of spam sites by weight: telling by themselves, what such sites deal in, and what they lure with.
+SPAM_WORDS = {
+    3: "cialis hentai porn porno viagra warez xxx".split(),
+    2: "ad ads adult adults bet bets betting casino casinos escort escorts gambling jackpot loan loans payday pharmacy pills poker popup popups replica sex slots spam".split(),
+    1: "best bonus buy cam cams cash cheap click clicks dating discount easy fast farm free hot live lucky online server track tracker tracking tube win winner x".split(),
+}
+#: A name whose words weigh this much is one of a spam site.
+SPAM_WEIGHT = 3
 
 
 def host_and_path(url: str | Column) -> tuple[Column, Column]:
@@ -22,6 +26,16 @@ def host_and_path(url: str | Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(url, parts, 1), upper, upper.lower()), F.regexp_extract(url, parts, 2)
 
 
+def spam_sites(pages: DataFrame, url: str = "url") -> DataFrame:
+    """(``entry``): the sites among all addresses whose name, any but the top-level domain, reads like spam."""
+    names = F.split("host", "\\.")
+    words = lambda name: F.split(name, "[^a-z]+")
+    weight = lambda name: sum(F.size(F.array_intersect(words(name), F.array(*map(F.lit, listed)))) * w for w, listed in SPAM_WORDS.items())
+    site = lambda name, i: F.when(weight(name) >= SPAM_WEIGHT, F.array_join(F.slice(names, i + 1, F.size(names)), "."))
+    hosts = pages.select(host_and_path(url)[0].alias("host")).distinct()
+    return hosts.select(F.explode(F.transform(F.slice(names, 1, F.size(names) - 1), site)).alias("entry")).where("entry is not null").distinct()
+
+
 def judge_urls(pages: DataFrame, listing: DataFrame, url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict``.
 
@@ -56,8 +70,8 @@ def judge_urls(pages: DataFrame, listing: DataFrame, url: str = "url") -> DataFr
 
 
 def page_url_verdicts(spark: SparkSession, source: str) -> DataFrame:
-    """Whether each crawled page may be used, by rules on its address and a list of spam sites."""
-    entries = [*((e, v, True) for e, v in RULES), *((e, "block", False) for e in SPAM_SITES)]
-    rows = [F.struct(F.lit(e).alias("entry"), F.lit(v).alias("verdict"), F.lit(r).alias("is_rule")) for e, v, r in entries]
-    listing = spark.range(1).select(F.inline(F.array(*rows)))
-    return judge_urls(spark.read.parquet(f"{source}/pages.parquet").select("page_id", "url"), listing).select("page_id", "host", "path", "rule", "verdict")
+    """Whether each crawled page may be used, by rules on its address and, where none fits, by the spam sites among all pages."""
+    pages = spark.read.parquet(f"{source}/pages.parquet").select("page_id", "url")
+    rules = spark.range(1).select(F.inline(F.array(*[F.struct(F.lit(e).alias("entry"), F.lit(v).alias("verdict"), F.lit(True).alias("is_rule")) for e, v in RULES])))
+    listing = rules.union(spam_sites(pages).select("entry", F.lit("block"), F.lit(False)))
+    return judge_urls(pages, listing).select("page_id", "host", "path", "rule", "verdict")

@@ -70,6 +70,17 @@ def test_url_rules(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == cases
 
 
+def test_spam_sites_are_found_by_name(spark, tmp_path):
+    spam = ["m.casino-win.example.com", "ADS-track.example.com", "spam-farm.example.com", "a.b.best-poker24.example", "xxx.example.com"]
+    fine = ["adult-education.example.com", "free-farm.example.com", "anti-spam.example.com", "loads.example.com", "news.xxx", "example.com"]
+    pages = spark.createDataFrame([(i, f"http://{host}{path}") for i, host in enumerate(spam + fine) for path in ("", "/en/1")], "page_id bigint, url string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = url_rules.page_url_verdicts(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id, r.verdict) for r in got) == [(i, "block" if i < len(spam) else "allow") for i in range(len(spam + fine)) for _ in range(2)]
+    entries = {r.entry for r in url_rules.spam_sites(pages).collect()}
+    assert entries == {"casino-win.example.com", "ads-track.example.com", "spam-farm.example.com", "best-poker24.example", "xxx.example.com"}
+
+
 def test_bloom_filter_misses_no_member(spark):
     members = spark.range(0, 3000, 3).select(F.concat(F.lit("m"), "id").alias("m"))
     rows = spark.range(30_000).select("id", F.concat(F.lit("m"), "id").alias("v"))
