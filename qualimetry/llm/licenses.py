@@ -32,8 +32,8 @@ NOTICES = [
     ("reserved", "all rights reserved", "all rights reserved"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
 ]
-#: Rare words indexed per notice, how many of them must agree on its place, and the least share of its words found there.
-RARE_WORDS, AGREEING, LEAST_SHARE = 4, 2, 0.8
+#: How many of a notice's indexed words must agree on its place, and the least percentage of its words found there.
+AGREEING, LEAST_PERCENT = 2, 80
 
 #: Words are runs of ASCII letters and digits and of non-ASCII characters.
 _PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
@@ -66,8 +66,10 @@ class NoticeIndex:
         for exact, label, notice, key in [*((True, v, k, k) for k, v in phrases.items()), *((False, *n) for n in notices)]:
             words, key = notice.encode().split(), key.encode().split()
             at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
-            # Every place of a phrase holds its rarest word; a notice may have lost some of its words.
-            chosen = rarest(words)[: 1 if exact else RARE_WORDS]
+            # Every place of a phrase holds its rarest word. Of a notice some words may be missing, and enough others must be left to agree;
+            # a word that no document has could never do so.
+            missing = 0 if exact else len(words) * (100 - LEAST_PERCENT) // 100
+            chosen = [i for i in rarest(words) if frequency[words[i]]][: 1 if exact else missing + AGREEING]
             for i in chosen:
                 self.postings[words[i]].append((len(self.entries), i))
             self.entries.append((exact, label, words, at, key, min(AGREEING, len(chosen)) if not exact else 1))
@@ -81,7 +83,7 @@ class NoticeIndex:
             if agreeing < needed or start + at < 0 or words[start + at : start + at + len(key)] != key:
                 continue
             share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice)) / len(notice)
-            if share >= LEAST_SHARE:
+            if share * 100 >= LEAST_PERCENT:
                 found.append((exact, label, start + (0 if exact else max(0, -start)), share))
         return sorted(found, key=lambda f: (f[2], f[1], not f[0]))
 

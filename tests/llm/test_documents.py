@@ -184,6 +184,12 @@ def test_notice_with_a_changed_word(spark):
     assert {r.doc_id: [(m.label, m.start) for m in r.matches] for r in found} == {1: [("mit", 2)], 2: []}
 
 
+def test_notice_whose_rarest_words_are_changed_everywhere(spark):
+    notice = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and its enclosed papers"
+    found = licenses.scan_licenses(spark.createDataFrame([(1, notice)], "doc_id bigint, text string")).collect()
+    assert [(m.label, m.start, m.share) for m in found[0].matches] == [("mit", 0, 17 / 20)]
+
+
 def test_contamination(spark):
     item, short = prose(50, 40), "only three words"
     w = words(item)
