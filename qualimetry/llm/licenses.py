@@ -57,6 +57,20 @@ def document_frequencies(docs: DataFrame, vocabulary: frozenset[bytes], text: st
     return Counter({bytes(r[0]): r[1] for r in rows})
 
 
+def in_order(notice: list[bytes], words: list[bytes], shift: int, most: int) -> tuple[int, int | None]:
+    """How many of the notice's words stand in order in ``words``, each at most ``most`` places off ``shift``, and where the notice then starts."""
+    below: list[tuple[int, int]] = [(0, 0)] * (len(words) + 1)
+    for i in range(len(notice) - 1, -1, -1):
+        row = [(0, 0)] * (len(words) + 1)
+        for j in range(len(words) - 1, -1, -1):
+            row[j] = max(below[j], row[j + 1])
+            if notice[i] == words[j] and abs(j - i - shift) <= most:
+                row[j] = max(row[j], (below[j + 1][0] + 1, j - i))
+        below = row
+    found, start = below[0]
+    return found, start if found else None
+
+
 class NoticeIndex:
     """Postings (notice, position) of each notice's rarest words."""
 
@@ -70,21 +84,31 @@ class NoticeIndex:
             # a word that no document has could never do so.
             missing = 0 if exact else len(words) * (100 - LEAST_PERCENT) // 100
             chosen = [i for i in rarest(words) if frequency[words[i]]][: 1 if exact else missing + AGREEING]
+            if not exact and not any(at <= i < at + len(key) for i in chosen):
+                # The key phrase always stands whole, so its rarest word tells its place.
+                chosen.append(at + rarest(key)[0])
             for i in chosen:
                 self.postings[words[i]].append((len(self.entries), i))
-            self.entries.append((exact, label, words, at, key, min(AGREEING, len(chosen)) if not exact else 1))
+            self.entries.append((exact, label, words, at, key, min(AGREEING, len(chosen)) if not exact else 1, missing))
 
     def scan(self, words: list[bytes]) -> list[tuple[bool, str, int, float]]:
-        """(phrase?, label, first word, share of the notice's words in place) of everything found, by place."""
+        """(phrase?, label, first word, share of the notice's words in order) of everything found, by place."""
         votes = Counter((entry, i - at) for i, w in enumerate(words) if w in self.postings for entry, at in self.postings[w])
         found = []
-        for (entry, start), agreeing in votes.items():
-            exact, label, notice, at, key, needed = self.entries[entry]
-            if agreeing < needed or start + at < 0 or words[start + at : start + at + len(key)] != key:
+        for entry, start in votes:
+            exact, label, notice, at, key, needed, most = self.entries[entry]
+            first, end = start + at, start + at + len(key)
+            if first < 0 or words[first:end] != key:
+                continue
+            # Words left out or put in move what stands before or after the key phrase.
+            if sum(votes.get((entry, start + d), 0) for d in range(-most, most + 1)) < needed:
                 continue
-            share = sum(0 <= start + i < len(words) and words[start + i] == w for i, w in enumerate(notice)) / len(notice)
-            if share * 100 >= LEAST_PERCENT:
-                found.append((exact, label, start + (0 if exact else max(0, -start)), share))
+            low = max(0, start - most)
+            before, place = in_order(notice[:at], words[low:first], start - low, most)
+            after, _ = in_order(notice[at + len(key) :], words[end : end + len(notice) - at - len(key) + most], 0, most)
+            standing = before + len(key) + after
+            if standing * 100 >= LEAST_PERCENT * len(notice):
+                found.append((exact, label, max(0, start if place is None else low + place), standing / len(notice)))
         return sorted(found, key=lambda f: (f[2], f[1], not f[0]))
 
 
@@ -93,7 +117,7 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: l
 
     ``matches`` lists ``exact`` (a phrase of ``phrases``, else a notice),
     ``label``, ``start`` (first word, from 0) and ``share`` (of the notice's
-    words that stand in place). Which words are rare is counted over all documents.
+    words that stand in order). Which words are rare is counted over all documents.
     """
     vocabulary = frozenset(w for n in [*phrases, *(n[1] for n in notices)] for w in n.encode().split())
     index = NoticeIndex(notices, phrases, document_frequencies(docs, vocabulary, text))

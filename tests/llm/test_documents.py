@@ -190,6 +190,16 @@ def test_notice_whose_rarest_words_are_changed_everywhere(spark):
     assert [(m.label, m.start, m.share) for m in found[0].matches] == [("mit", 0, 17 / 20)]
 
 
+def test_notice_with_words_left_out_or_put_in(spark):
+    texts = [
+        "Here: Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted",
+        "Permission to use, copy, modify, and/or freely distribute this very software for any purpose with or without fee is hereby granted.",
+        "Permission with or without fee is hereby granted",
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: [(m.label, m.start, m.share) for m in r.matches] for r in found} == {0: [("isc", 1, 19 / 20)], 1: [("isc", 0, 1.0)], 2: []}
+
+
 def test_contamination(spark):
     item, short = prose(50, 40), "only three words"
     w = words(item)
