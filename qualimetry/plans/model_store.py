@@ -40,6 +40,8 @@ FACT_MONTH_COLUMN = {
 MODEL_TABLES = (
     "dim_segments", "dim_customers", "fact_invoice_lines", "fact_work_orders", "fact_nonconformities", "dim_calendar",
 )
+#: Tables whose changes a refresh reports.
+REFRESHED_TABLES = (*MODEL_TABLES, "quarantine_nc_numeric_text")
 
 
 def month_part(date_column: str) -> Column:
@@ -66,30 +68,31 @@ def _model_frames(src: ErpSource) -> dict[str, DataFrame]:
 
 
 def extract_label(spark: SparkSession, source: str) -> str:
-    """Changes whenever a file of the extract does: a digest of all files' names, sizes and times."""
-    files = None
-    for name in ERP_SCHEMAS:
-        own = spark.read.parquet(f"{source}/{name}.parquet").select(
-            F.xxhash64(F.lit(name), "_metadata.file_name", "_metadata.file_size", "_metadata.file_modification_time").alias("h")
-        ).distinct()
-        files = own if files is None else files.unionByName(own)
-    return f"extract-{files.agg(F.bit_xor('h')).first()[0]}"
+    """Changes whenever a file of the extract does: a digest of all files' names, sizes and times.
+
+    Only the file listing is looked at, never the files.
+    """
+    tables = [f"{source.rstrip('/')}/{name}.parquet" for name in ERP_SCHEMAS]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables).select("path", "length", "modificationTime")
+    inside = F.regexp_extract("path", r"[^/]+\.parquet(/.*)?$", 0)
+    return f"extract-{files.agg(F.bit_xor(F.xxhash64(inside, 'length', 'modificationTime'))).first()[0]}"
 
 
 def publish_model(
-    spark: SparkSession, source: str, target: str, build: str | None = None
+    spark: SparkSession, source: str | ErpSource, target: str, build: str | None = None
 ) -> DataFrame:
     """Store the dimensions, facts and calendar, the validation report and the quarantined NC texts under ``target``.
 
     Facts are partitioned by the month of their date, dimensions are not.
     Each table is one commit labelled with ``build``, by default a digest of
-    the extract's files; a rerun of the same build skips tables already
+    the extract's file listing; a rerun of the same build skips tables already
     committed, so a stopped run restarted ends with the same tables and
     counts, and another extract replaces every table. Returns the stored row
     count of each model table.
     """
-    build = build or extract_label(spark, source)
-    frames = _model_frames(ErpSource(spark, source))
+    src = source if isinstance(source, ErpSource) else ErpSource(spark, source)
+    build = build or extract_label(spark, src.root)
+    frames = _model_frames(src)
     for name, df in frames.items():
         table = model_table(spark, target, name)
         snap = table.snapshot()
@@ -102,6 +105,46 @@ def publish_model(
     return stored_counts(spark, target)
 
 
+def multiset_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row: rows before and after, and how many only one of them holds, repeated rows counted and nulls equal.
+
+    Equal rows meet in one grouping over all columns, so both sides are read once.
+    """
+    sides = before.withColumn("__old", F.lit(1)).unionByName(after.withColumn("__new", F.lit(1)), allowMissingColumns=True)
+    per_row = sides.groupBy(*after.columns).agg(F.count("__old").alias("__old"), F.count("__new").alias("__new"))
+    more = F.col("__new") - F.col("__old")
+    sums = {"rows_before": F.col("__old"), "rows_after": F.col("__new"), "added": F.greatest(more, F.lit(0)), "removed": F.greatest(-more, F.lit(0))}
+    return per_row.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(name) for name, c in sums.items()])
+
+
+def refresh_model(spark: SparkSession, source: str | ErpSource, target: str, build: str | None = None) -> DataFrame:
+    """Publish a newer extract over the model at ``target``; per stored table, what changed.
+
+    The versions found at the start are noted in ``target`` until the refresh
+    is through, so one that was stopped and started again still compares with
+    the model as it was before. Refreshing from the same extract once more
+    changes nothing.
+    """
+    src = source if isinstance(source, ErpSource) else ErpSource(spark, source)
+    build = build or extract_label(spark, src.root)
+    noted = SnapshotTable(spark, f"{target}/refreshes")
+    running = noted.snapshot()
+    if running is None or running.label != build:
+        found = {name: model_table(spark, target, name).snapshot() for name in REFRESHED_TABLES}
+        noted.overwrite(spark.createDataFrame([(n, s and s.version) for n, s in found.items()], "table_name string, version int"), label=build)
+    versions = dict(noted.read().collect())
+    publish_model(spark, src, target, build)
+    report = None
+    for name, version in versions.items():
+        table = model_table(spark, target, name)
+        after = table.read()
+        before = after.limit(0) if version is None else table.read(table.snapshot(version))
+        changes = multiset_changes(before, after).select(F.lit(name).alias("table_name"), "*")
+        report = changes if report is None else report.unionByName(changes)
+    noted.overwrite(noted.read(), label=f"{build} done")
+    return report
+
+
 def stored_counts(spark: SparkSession, target: str) -> DataFrame:
     """Row count of each committed model table under ``target``."""
     parts = []

@@ -33,7 +33,7 @@ from pyspark.sql.types import StructType
 
 PART_COLUMN = "part_key"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-LOG_SCHEMA = "write_id string, part string, schema string, label string, version int"
+LOG_SCHEMA = "write_id string, part string, schema string, label string"
 
 
 @dataclass(frozen=True)
@@ -54,19 +54,23 @@ class SnapshotTable:
 
     # --- reading ------------------------------------------------------------
 
-    def snapshot(self) -> Snapshot | None:
-        """The latest committed version, or None for a table never committed."""
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
-        except AnalysisException:
-            return None
-        top = log.agg(F.max("version")).first()[0]
-        if top is None:
-            return None
-        # One row per live part of the newest version; what older versions held stays where it is.
-        rows = log.where(F.col("version") == top).select("version", "write_id", "part", "schema", "label").collect()
+    def snapshot(self, version: int | None = None) -> Snapshot | None:
+        """The latest committed version, or the given one; None for a table never committed.
+
+        The newest version is known from the names of the log's folders; no other version is read.
+        """
+        if version is None:
+            try:
+                names = self.spark.read.schema("write_id string").json(f"{self.root}/_log").inputFiles()
+            except AnalysisException:
+                return None
+            version = max((int(m[1]) for m in (re.search(r"/version=(\d+)/[^/]*$", n) for n in names) if m), default=None)
+            if version is None:
+                return None
+        # One row per live part; what older versions held stays where it is.
+        rows = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/version={version}").collect()
         parts = tuple(sorted({(r.write_id, r.part) for r in rows if r.write_id is not None}, key=str))
-        return Snapshot(rows[0].version, parts, StructType.fromJson(json.loads(rows[0].schema)), rows[0].label)
+        return Snapshot(version, parts, StructType.fromJson(json.loads(rows[0].schema)), rows[0].label)
 
     def read(self, snap: Snapshot | None = None, parts: Iterable[str | None] | None = None) -> DataFrame:
         """Rows of a version (the latest by default), with the table's own columns only.
@@ -109,7 +113,7 @@ class SnapshotTable:
         version = 0 if current is None else current.version + 1
         entries = parts or [(None, None)]
         rows = [{"write_id": w, "part": p, "schema": schema.json(), "label": label} for w, p in entries]
-        self.spark.createDataFrame(rows, "write_id string, part string, schema string, label string").coalesce(1).write.mode(
+        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode(
             "errorifexists"
         ).json(f"{self.root}/_log/version={version}")
         return version

@@ -2,7 +2,8 @@
 
 Bookings arrive as Parquet files in a folder (one file per delivery); the
 stream reads them in arrival order. Resent copies repeat an entry_id and are
-dropped; no booking is dropped for being late.
+dropped; no booking is dropped for being late. ``stream_dedupe`` does so
+without state that grows, as the first job of a chain.
 
 Results are committed per micro-batch into :class:`SnapshotTable` tables,
 labelled with the batch id. After a restart Spark replays at most the last
@@ -74,9 +75,27 @@ def append_once(table: SnapshotTable, df: DataFrame, batch_id: int) -> None:
 
 
 def stream_dedupe(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Append each booking's first arrival to a clean table; returns the table."""
-    clean = SnapshotTable(spark, f"{out}/clean")
-    run_to_end(first_arrivals(booking_stream(spark, folder)), lambda df, b: append_once(clean, df, b), f"{out}/_checkpoint")
+    """Append each booking's first arrival to a clean table; returns the table.
+
+    A resent copy repeats its booking in every column, ``recorded_ts``
+    included. So the clean table is stored by recording day, and a batch is
+    compared only with the days its own rows were recorded on: nothing else
+    has to be remembered, and a booking counts however late it arrives.
+    """
+    clean = SnapshotTable(spark, f"{out}/clean", partitioned=True)
+    day = F.to_date("recorded_ts")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        snap = clean.snapshot()
+        if batch_id <= committed_batch(clean):
+            return
+        arrived = df.dropDuplicates(["entry_id"])
+        if snap is not None:
+            days = [r[0] for r in df.select(day.cast("string")).distinct().collect()]
+            arrived = arrived.join(clean.read(snap, days).select("entry_id"), "entry_id", "left_anti").select(df.columns)
+        clean.append(arrived, label=str(batch_id), part_value=day)
+
+    run_to_end(booking_stream(spark, folder), handle, f"{out}/_checkpoint")
     return clean.read()
 
 
