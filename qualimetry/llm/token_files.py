@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,17 +22,33 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from qualimetry.llm.tokens import slices
-from qualimetry.plans.storage import new_run_dir
+from qualimetry.plans.storage import new_run_dir, shared_dir
 
 #: White space as byte-level tokenizers see it (str.isspace also counts the four separators 1C to 1F).
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A run of white space with what follows it. No token of a byte-level tokenizer crosses from other text into white space.
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SPACES = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
 #: Ids of known pieces that a task keeps at most.
 KNOWN_IDS = 4_000_000
+#: Files whose places are broadcast, at about 100 bytes each.
+BROADCAST_FILES = 500_000
 ORC_OPTIONS = {"orc.stripe.size": 64 << 20, "orc.row.index.stride": 10_000, "orc.bloom.filter.fpp": 0.01, "compression": "zstd"}
 
 
+class _Pieces(dict):
+    """Numbers for pieces of text; one that is looked up for the first time gets the next number."""
+
+    def __init__(self, known: Iterable[tuple[str, int]] = ()):
+        super().__init__(known)
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.new.append(piece)
+        number = self[piece] = len(self)
+        return number
+
+
 class Encoder:
     """Encodes texts with a tokenizer, each distinct piece of text only once."""
 
@@ -41,29 +58,62 @@ class Encoder:
         self.tokenizer.encode_special_tokens = True  # a marker's name within a text is text
         split = self.tokenizer.pre_tokenizer
         self.by_piece = self.tokenizer.normalizer is None and type(split).__name__ == "ByteLevel" and not split.add_prefix_space
-        self._forget()
+        if self.by_piece:
+            # The vocabulary spells each byte as one character.
+            vocabulary = self.tokenizer.get_vocab()
+            self.bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+            self.bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self.known, self.ids, self.ends = _Pieces(), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        """Drop the later half of the pieces; those met first hold the frequent words."""
+        kept = len(self.known) // 2
+        self.known = _Pieces(islice(self.known.items(), kept))
+        self.ids, self.ends = self.ids[: self.ends[kept]], self.ends[: kept + 1]
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and how many each has."""
+        coded = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.concatenate([np.zeros(0, np.int32), *coded]), np.array([len(c) for c in coded], np.int64)
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Append the ids of new pieces.
+
+        Pieces that start with white space and end without are encoded as one
+        text, which is much faster than each alone; no token crosses their
+        borders, so the tokens' bytes tell where a piece ends.
+        """
+        joint = [self.by_piece and p[0] in SPACES and p[-1] not in SPACES for p in pieces]
+        run = [p for p, j in zip(pieces, joint) if j]
+        ids, _ = self._encode(["".join(run)])
+        ends = np.searchsorted(np.cumsum(self.bytes[ids]), np.cumsum([len(p.encode()) for p in run])) + 1 if run else np.zeros(0, np.int64)
+        others, counts = self._encode([p for p, j in zip(pieces, joint) if not j])
+        # Ids stand in the order run, others; ``place`` finds each piece's there.
+        sizes = np.concatenate([np.diff(ends, prepend=0), counts])
+        ids, starts = np.concatenate([ids, others]), np.cumsum(sizes) - sizes
+        place = np.empty(len(pieces), np.int64)
+        place[np.flatnonzero(joint)], place[np.flatnonzero(~np.array(joint))] = np.arange(len(run)), np.arange(len(run), len(pieces))
+        self.ids = np.concatenate([self.ids, _gather(ids, starts[place], sizes[place])])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes[place])])
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after another, and where each text's ids end."""
         found = [PIECE.findall(t) if self.by_piece else [t] for t in texts]
-        pieces = [p for f in found for p in f]
+        pieces = list(chain.from_iterable(found))
         if len(self.ids) > KNOWN_IDS:
             self._forget()
-        new = list(set(pieces).difference(self.known))
-        if new:
-            coded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.ids = np.concatenate([self.ids, *[np.array(c, np.int32) for c in coded]])
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(c) for c in coded])])
         which = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-        starts, sizes = self.ends[which], self.ends[which + 1] - self.ends[which]
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
+        sizes = self.ends[which + 1] - self.ends[which]
         ends = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.ids[np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])]
-        return ids, ends[np.cumsum([len(f) for f in found], dtype=np.int64)] if found else ends[:0]
+        return _gather(self.ids, self.ends[which], sizes), ends[np.cumsum([len(f) for f in found], dtype=np.int64)]
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``values`` that begin at ``starts``, one after another."""
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 @lru_cache(maxsize=1)
@@ -105,11 +155,14 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     How many ids each file holds comes from its small columns alone. A filter
     on the key reaches the files' indexes.
     """
+    shared_dir(spark)
     stored = spark.read.orc(folder).withColumn("__file", F.col("_metadata.file_name"))
-    files = stored.groupBy("__file").agg(F.min(key).alias("__first"), F.sum("n_tokens").alias("__size"))
+    files = stored.groupBy("__file").agg(F.min(key).alias("__first"), F.sum("n_tokens").alias("__size")).checkpoint()
     earlier = Window.orderBy(F.col("__first").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    files = files.select("__file", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
-    return stored.join(files, "__file").select(key, (F.col("start") + F.col("__before")).alias("start"), "n_tokens", "ids")
+    before = files.select("__file", F.coalesce(F.sum("__size").over(earlier), F.lit(0)).alias("__before"))
+    if files.count() <= BROADCAST_FILES:
+        before = F.broadcast(before)  # else the ids would be shuffled to meet a few numbers
+    return stored.join(before, "__file").select(key, (F.col("start") + F.col("__before")).alias("start"), "n_tokens", "ids")
 
 
 def token_checksums(tokens: DataFrame, key: str = "doc_id") -> DataFrame:
