@@ -5,7 +5,9 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from difflib import SequenceMatcher
+from itertools import accumulate
 
 import pandas as pd
 import pyarrow as pa
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from qualimetry.llm.url_rules import host_and_path
 from qualimetry.plans.storage import new_run_dir
 
-#: A text that stands in the same place of this many pages of a host with different contents, and never differs, is furniture.
-SAME_ON_PAGES = 3
+#: It takes so many different pages of a host to tell a text that varies from one that does not.
+SAME_ON_PAGES = 2
+#: The part of an element's varying text that one of its elements must hold to stand for it.
+MOST = 0.9
 #: About so many wrappers are merged by one task.
 MERGED_AT_ONCE = 64
 #: Wrappers of this many bytes in all are sent to every task; more are joined by host.
@@ -25,8 +29,9 @@ BROADCAST_BYTES = 8 << 20
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe|select|button|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(script|style|noscript|template|textarea|title|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(svg|select|button)\b[^>]*(?<!/)>.*?(?:</\2\s*>|(?=</(?:div|section|article|main|body)\b)|\Z)"
+    r"|<(?P<end>/?)(?P<name>[a-z][a-z0-9:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-z][^>]*>",
     re.S | re.I,
 )
@@ -36,58 +41,72 @@ _BLOCKS = frozenset(
 )
 _LEAVES = frozenset("p h1 h2 h3 h4 h5 h6 li dd dt hr td th tr option legend caption summary figcaption pre".split())
 _FURNITURE = frozenset("nav aside form footer dialog menu fieldset".split())
-_NAMED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup|sidebar|side|"
-    r"menu|nav\w*|breadcrumbs?|pag(?:er|ination)|footer|masthead|comments?|disqus|replies|respond|shar(?:e|ing)|social|related|recommend\w*|widget|toolbar|login|search|skip)"
-    r"(?:$|[\s_-])", re.I,
+#: Names of notices, adverts and site parts. An article inside an element of such a name is still the article: page layouts are named after their parts.
+_PARTS_NAMED = re.compile(
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup|sidebar|side|"
+    r"menu|nav\w*|breadcrumbs?|pag(?:er|ination)|footer|masthead|shar(?:e|ing)|social|toolbar|login|search|skip)(?:$|[_-])", re.I,
 )
+#: Names of what readers or other pages add; an article there is a comment or another page's.
+_ADDED_NAMED = re.compile(r"(?:^|[_-])(?:comments?|disqus|repl(?:y|ies)|respond|related|recommend\w*|widget)(?:$|[_-])", re.I)
+#: Names such as has-sidebar tell what stands beside or below the element, not what it is.
+_BESIDE = re.compile(r"(?:has|with|no|without|hide|show)[_-]", re.I)
 _ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def _named(attributes: str, pattern: re.Pattern) -> bool:
+    """Whether a class, id or role says what the pattern looks for."""
+    names = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(attributes)).split() if attributes else []
+    return any(pattern.search(n) and not _BESIDE.match(n) for n in names)
+
+
 def page_tokens(page: str) -> list[tuple[str, str | None]]:
     """Opening and closing block tags (label, None) and blocks of text (label, text) of a page, in order.
 
-    A text label says whether it stands in the article (``main``), in menus,
-    notices, comments and the like (``off``) or elsewhere (``free``), and in what tag.
+    A text label says whether it stands in a marked article (``main``), in
+    menus, notices, comments and the like (``off``) or elsewhere (``free``),
+    and in what tag. ``side`` elements are off, but for an article in them.
     """
     out: list[tuple[str, str | None]] = []
     stack: list[tuple[str, str]] = []
     words: list[str] = []
-    tag, last = "div", 0
+    tag, last, dropped = "div", 0, False
 
     def flush() -> None:
         if words and (text := " ".join(html.unescape("".join(words)).split())):
-            out.append((f"#{stack[-1][1] if stack else 'free'}.{tag}", text))
+            place = stack[-1][1] if stack else "free"
+            out.append((f"#{'off' if dropped or place == 'side' else place}.{tag}", text))
         words.clear()
 
     for m in _TOKEN.finditer(page):
         if m.start() > last:
             words.append(page[last : m.start()])
         last = m.end()
-        name = (m[3] or "").lower()
+        name, rest = (m["name"] or "").lower(), m["rest"]
         if name == "br":
             words.append(" ")
         if name not in _BLOCKS:
             continue
         flush()
+        unwanted = not m["end"] and name not in ("html", "body", "main", "article") and (_named(rest, _PARTS_NAMED) or _named(rest, _ADDED_NAMED))
         if name in _LEAVES:
-            tag = "div" if m[2] else name
-        elif m[2]:
-            tag = "div"
+            tag, dropped = "div" if m["end"] else name, unwanted
+        elif m["end"]:
+            tag, dropped = "div", False
             if any(s[0] == name for s in stack):
                 while stack.pop()[0] != name:
                     pass
                 out.append((f"</{name}", None))
         else:
             place = stack[-1][1] if stack else "free"
-            named = " ".join(a or b or c for a, b, c in _ATTRIBUTE.findall(m[4])) if m[4] else ""
             if place != "off":
-                if name in _FURNITURE or name == "header" and place == "free" or name not in ("html", "body", "main", "article") and _NAMED.search(named):
+                if name in _FURNITURE or name == "header" and place in ("free", "side") or name not in ("html", "body", "main") and _named(rest, _ADDED_NAMED):
                     place = "off"
                 elif name in ("article", "main"):
                     place = "main"
+                elif unwanted:
+                    place = "off" if place == "main" else "side"
             stack.append((name, place))
-            tag = "div"
+            tag, dropped = "div", False
             out.append((f"<{name}", None))
     words.append(page[last:])
     flush()
@@ -145,19 +164,70 @@ def known_slots(wrapper: list[tuple[str, int | None]], labels: list[str]) -> dic
     return {b + k: slot for a, b, n in blocks for k in range(n) if (slot := wrapper[a + k][1]) is not None}
 
 
+@dataclass
+class Element:
+    """Tokens ``start`` to ``end`` of a page."""
+
+    name: str
+    start: int
+    end: int
+    inside: list[Element]
+
+
+def elements(tokens: list[tuple[str, str | None]]) -> Element:
+    """The page as a tree of elements; one that is never closed ends with the element around it."""
+    stack = [Element("", 0, len(tokens), [])]
+    for i, (label, text) in enumerate(tokens):
+        if text is None and label[1] != "/":
+            stack[-1].inside.append(Element(label[1:], i, len(tokens), []))
+            stack.append(stack[-1].inside[-1])
+        elif text is None:
+            while stack[-1].name != label[2:]:
+                stack.pop().end = i
+            stack.pop().end = i + 1
+    return stack[0]
+
+
+def article_ranges(tokens: list[tuple[str, str | None]], varying: list[bool]) -> list[tuple[int, int]]:
+    """Where the article stands: the element that holds the varying text, as a whole.
+
+    Marked articles with varying text come first; of ``main``, an article in
+    it that stands for it. On other pages the smallest element that stands for
+    the page is the article, without elements at its edges in which nothing
+    varies. One element stands for another around it if it holds most of its
+    varying text and all main headings.
+    """
+    size = [0, *accumulate(len(text or "") * v for (_, text), v in zip(tokens, varying))]
+    heads = [0, *accumulate(v and label.endswith(".h1") for (label, _), v in zip(tokens, varying))]
+    held = lambda e: size[e.end] - size[e.start]
+    stands_for = lambda x, e: held(x) >= MOST * held(e) > 0 and heads[x.end] - heads[x.start] == heads[e.end] - heads[e.start]
+
+    def marked(e: Element) -> list[Element]:
+        if not held(e):
+            return []
+        found = [] if e.name == "article" else [m for x in e.inside for m in marked(x)]
+        if e.name == "main":
+            found = [m for m in found if stands_for(m, e)]
+        return found or ([e] if e.name in ("article", "main") else [])
+
+    page = elements(tokens)
+    if any(v and label.startswith("#main") for (label, _), v in zip(tokens, varying)):
+        return [(e.start, e.end) for e in marked(page)]
+    while smaller := [x for x in page.inside if stands_for(x, page)]:
+        page = smaller[0]
+    edges = [x for x in page.inside if size[x.end] == size[page.start] or size[x.start] == size[page.end]]
+    return list(zip([page.start, *(x.end for x in edges)], [*(x.start for x in edges), page.end]))
+
+
 def main_text(tokens: list[tuple[str, str | None]], slots: dict[int, int], place: list[int]) -> str:
-    """The blocks that differ between the host's pages, without menus, notices and the like.
+    """The article's blocks without menus, notices and the like.
 
-    Where the wrapper cannot tell, a marked article is taken for the text, or the whole page if none is marked.
+    A text varies unless the wrapper knows it to be the same on all pages.
     """
-    marked = any(text and label.startswith("#main") for label, text in tokens)
-    kept = []
-    for (label, text), at in zip(tokens, place):
-        if text and not label.startswith("#off"):
-            slot = slots.get(at)
-            if slot == DIFFERS or (label.startswith("#main") or not marked) and (slot is None or slot != _hash(text)):
-                kept.append(text)
-    return "\n\n".join(kept)
+    wanted = [bool(text) and not label.startswith("#off") for label, text in tokens]
+    varying = [w and slots.get(at) != _hash(text) for w, (_, text), at in zip(wanted, tokens, place)]
+    ranges = article_ranges(tokens, varying if any(varying) else wanted)
+    return "\n\n".join(tokens[i][1] for a, b in ranges for i in range(a, b) if wanted[i])
 
 
 def _hash(text: str) -> int:
@@ -238,8 +308,12 @@ def infer_wrappers(pages: DataFrame, markup: str = "html") -> DataFrame:
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", markup: str = "html") -> DataFrame:
-    """``pages`` with ``main_text``, the page's own blocks of text joined by empty lines; empty if there is none.
+    """``pages`` with ``main_text``, the blocks of the page's article joined by empty lines; empty if there is none.
 
+    The article is the element that holds the text in which the pages of a
+    host differ; it is kept whole but for menus, notices, comments and the
+    like. Very long pages are aligned like others, which takes time in
+    proportion to the square of their blocks if these are all of other kinds.
     Null or empty markup gives an empty text. Pages without a host count as
     pages of one host. White space within a block is one space and character
     references are decoded. A column of this name in the input is replaced.

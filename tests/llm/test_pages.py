@@ -34,10 +34,40 @@ def test_copies_of_a_page_keep_their_text(spark):
 
 
 def test_wrapper_decides_on_marked_pages(spark):
-    html = "<div>The Fish Site</div><h1>Title {0}</h1><article><p>Story {0}</p><div>Written by fishermen</div></article>"
+    # The second article never changes, so it is an advert.
+    html = "<div>The Fish Site</div><p>Posted by reader {0}</p><article><p>Story {0}</p><div>Written by fishermen</div></article><article>Buy fish</article>"
     rows = [(i, f"https://a.example/{i}", html.format(i)) for i in range(4)] + [(9, "https://b.example/", html.format(9))]
     got = {r.page_id: r.main_text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
-    assert got == {**{i: f"Title {i}\n\nStory {i}" for i in range(4)}, 9: "Story 9\n\nWritten by fishermen"}
+    assert got == {**{i: f"Story {i}\n\nWritten by fishermen" for i in range(4)}, 9: "Story 9\n\nWritten by fishermen\n\nBuy fish"}
+
+
+ARTICLES = {
+    "shared headings": ("<div class=top>Soups</div><div><h1>Soup {0}</h1><h2>Ingredients</h2><ul><li>Fish {0}</ul><h2>Method</h2><p>Boil {0} hours.</div>", "Soup {0}|Ingredients|Fish {0}|Method|Boil {0} hours."),
+    "layout named after its parts": ("<div class='site has-sidebar'><div id=nav-wrap><article class=post><p>Story {0}</article></div><div class=sidebar>More {0}</div></div>", "Story {0}"),
+    "empty drawing": ("<article><svg/><p>Before {0}<svg class='a'/> and after</p></article>", "Before {0} and after"),
+    "drawing never closed": ("<article><div>Kept<svg><path></div><p>Story {0}</article>", "Kept|Story {0}"),
+    "small notices": ("<article><p class='advert'>Buy {0}</p><p>Story {0}<p class=cookie-notice>Cookies<p>End</article>", "Story {0}|End"),
+    "comments": ("<main><article><h1>T {0}</h1><p>A long enough story {0}</article><div id=comments><article>Nice {0}</article></div></main>", "T {0}|A long enough story {0}"),
+    "headline beside the article": ("<main><h1>T {0}</h1><article><p>A long enough story {0}</article></main>", "T {0}|A long enough story {0}"),
+    "many parts": ("<article>{1}<p>Story {0}</article>", "{2}Story {0}"),
+}
+
+
+@pytest.mark.parametrize("pages", [1, 2, 5])
+def test_article_is_whole_and_alone_on_any_number_of_pages(spark, pages):
+    group = "".join(f"<{t}>Price {t}</{t}>" for t in "h2 h3 h4 h5 h6 p dt dd li td".split()) * 3
+    texts = "".join(f"Price {t}|" for t in "h2 h3 h4 h5 h6 p dt dd li td".split()) * 3
+    rows = [(f"{name} {i}", f"https://{n}.example/{i}", html.format(i, group)) for n, (name, (html, _)) in enumerate(ARTICLES.items()) for i in range(pages)]
+    got = {r.page_id: r.main_text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id string, url string, html string")).collect()}
+    want = {f"{name} {i}": text.format(i, group, texts).replace("|", "\n\n") for name, (_, text) in ARTICLES.items() for i in range(pages)}
+    if pages == 1:  # what is above the article on every page takes a second page to tell
+        want["shared headings 0"] = "Soups\n\n" + want["shared headings 0"]
+    assert got == want
+
+
+def test_no_pages(spark):
+    none = spark.createDataFrame([], "page_id bigint, url string, html string, host string, parts string")
+    assert page_text.extract_main_text(none).collect() == []
 
 
 def test_shapes_are_merged_a_few_at_a_time(spark, monkeypatch):
