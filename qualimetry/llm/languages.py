@@ -115,13 +115,17 @@ class CrossParser:
 def language_samples(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """A bounded sample of folded text per language: parts of ``TRAINING_DOCS`` documents, ``TRAINING_BYTES`` in all.
 
-    Documents are chosen by a hash of their key, among those with a key, text and language.
+    Documents are chosen by a hash of their key, among those with a key, text
+    and language. Repeated rows count once; of different texts under one key
+    and language the first in order is taken.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(key).isNotNull() & F.col(text).rlike("\\p{L}"))
     by = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
-    chosen = [r[0] for r in usable.select(key, lang).withColumn("__n", F.row_number().over(by)).where(F.col("__n") <= TRAINING_DOCS).select(key).collect()]
+    ranked = usable.select(key, lang).withColumn("__n", F.dense_rank().over(by)).where(F.col("__n") <= TRAINING_DOCS)
+    chosen = [r[0] for r in ranked.select(key).distinct().collect()]
     found: dict[str, list[bytes]] = {}
-    rows = usable.where(F.col(key).isin(chosen)).select(lang, key, F.substring(folded(text), 1, TRAINING_BYTES).alias("text")).collect() if chosen else []
+    start = F.substring(folded(text), 1, TRAINING_BYTES)
+    rows = usable.where(F.col(key).isin(chosen)).groupBy(lang, key).agg(F.min(start).alias("text")).collect() if chosen else []
     for r in sorted(rows, key=lambda r: (r[0], str(r[1]), r[2])):
         found.setdefault(r[0], []).append(r[2].encode())
     out = {}

@@ -258,3 +258,10 @@ def test_digest_of_the_remaining_words(spark, tmp_path):
     spark.createDataFrame([(1, " a  b\n"), (2, None)], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r.kept_sha256 for r in repeated_passages.repeated_passages(spark, str(tmp_path)).collect()}
     assert got == {1: hashlib.sha256(b"a b").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_language_samples_take_copies_once(spark):
+    """Made up: one document repeated 500 times beside three others."""
+    rows = [(1, "copied text", "aa")] * 500 + [(i, f"text {i}", "aa") for i in (2, 3, 4)]
+    sample = languages.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))["aa"]
+    assert sample.count(b"copied") == 1 and all(str(i).encode() in sample for i in (2, 3, 4))
