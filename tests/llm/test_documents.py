@@ -262,6 +262,6 @@ def test_digest_of_the_remaining_words(spark, tmp_path):
 
 def test_language_samples_take_copies_once(spark):
     """Made up: one document repeated 500 times beside three others."""
-    rows = [(1, "copied text", "aa")] * 500 + [(i, f"text {i}", "aa") for i in (2, 3, 4)]
+    rows = [(1, "copied text", "aa")] * 500 + [(i, t, "aa") for i, t in enumerate(("one", "two", "six"), 2)]
     sample = languages.language_samples(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))["aa"]
-    assert sample.count(b"copied") == 1 and all(str(i).encode() in sample for i in (2, 3, 4))
+    assert sample.count(b"copied") == 1 and all(t in sample for t in (b"one", b"two", b"six"))
