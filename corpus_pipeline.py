@@ -15,9 +15,16 @@ from qualimetry.plans.storage import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """Drops documents in which no language can be told: null texts and texts without a letter."""
-    known = languages.identify_languages(docs, languages.language_samples(docs))
-    return known.where(F.col("lang_pred") != languages.UNKNOWN).select(docs.columns)
+    """Drops documents in which no language can be told, and enters the language found where ``lang`` is null.
+
+    Languages are learned from the labelled documents. In a corpus without
+    labels no language has a name; then every text with a letter stays as it is.
+    """
+    samples = languages.language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike("\\p{L}"))
+    known = languages.identify_languages(docs, samples).where(F.col("lang_pred") != languages.UNKNOWN)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
