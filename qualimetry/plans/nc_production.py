@@ -67,6 +67,38 @@ def nc_rate_control_chart(spark: SparkSession, source: str, sigmas: float = 3.0)
     return limits.select("segment", "month_start", "orders", "ncs", "rate", "center", "lower", "upper", signal.alias("signal"))
 
 
+def workstation_defect_association(spark: SparkSession, source: str) -> DataFrame:
+    """Per workstation and defect family: how much likelier orders that passed the workstation are to have the defect.
+
+    ``relative_risk`` compares them with all other booked orders and
+    ``chi_square`` tells how sure the difference is.
+    """
+    src = ErpSource(spark, source)
+    booked = src.company("time_entries").select("step_id").distinct()
+    steps = src.company("process_steps").join(booked, "step_id", "left_semi").select("work_order_id", "workstation").distinct()
+    lines = filter_excluded_segment(src.company("quote_lines"), config=src.config).select("quote_line_guid")
+    orders = src.company("work_orders").join(lines, "quote_line_guid", "left_semi").select("work_order_id")
+    visits = steps.join(orders, "work_order_id", "left_semi")
+    every = visits.select("work_order_id").distinct()
+    defects = src.company("nonconformities").where("family IS NOT NULL").select("work_order_id", "family").distinct().join(every, "work_order_id", "left_semi")
+    visits = visits.where("workstation IS NOT NULL")
+    one = F.count(F.lit(1))
+    # Families are a short list of names; each workstation is set against all of them.
+    families = defects.groupBy("family").agg(one.alias("n")).agg(F.collect_list(F.struct("family", "n"))).scalar()
+    pairs = visits.groupBy("workstation").agg(one.alias("passed")).select("workstation", "passed", F.explode(families).alias("f"))
+    pairs = pairs.select("workstation", "passed", "f.family", F.col("f.n").alias("__with"))
+    both = visits.join(defects, "work_order_id").groupBy("workstation", "family").agg(one.alias("__both"))
+    counts = pairs.join(both, ["workstation", "family"], "left").withColumn("passed_defect", F.coalesce("__both", F.lit(0)))
+    counts = counts.withColumn("other", every.agg(one).scalar() - F.col("passed")).withColumn("other_defect", F.col("__with") - F.col("passed_defect"))
+    a, b, n, m = (F.col(c).cast("double") for c in ("passed_defect", "other_defect", "passed", "other"))
+    totals = n * m * (a + b) * (n + m - a - b)
+    return counts.select(
+        "workstation", "family", "passed", "passed_defect", "other", "other_defect",
+        F.try_divide(F.try_divide(a, n), F.try_divide(b, m)).alias("relative_risk"),
+        F.try_divide((n + m) * (a * (m - b) - (n - a) * b) ** 2, totals).alias("chi_square"),
+    )
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------
 
 NC_PRODUCTION_TRACE_SQL = """WITH nc AS (SELECT nc_id, work_order_id, opened_ts FROM nonconformities WHERE company_id = 1 AND opened_ts IS NOT NULL
@@ -97,3 +129,17 @@ c AS (SELECT *, ncs / orders AS rate, CAST(sum(ncs) OVER s AS DOUBLE) / CAST(sum
 b AS (SELECT *, greatest(center - 3 * sqrt(center / orders), 0) AS lower, center + 3 * sqrt(center / orders) AS upper FROM c)
 SELECT segment, month_start, orders, ncs, rate, center, lower, upper,
   CASE WHEN rate > upper THEN 'above' WHEN rate < lower THEN 'below' ELSE 'none' END AS signal FROM b"""
+
+WORKSTATION_DEFECT_ASSOCIATION_SQL = """WITH v AS (SELECT DISTINCT w.work_order_id AS o, ps.workstation AS s FROM work_orders w JOIN process_steps ps ON ps.work_order_id = w.work_order_id
+  AND ps.company_id = 1 JOIN time_entries te ON te.step_id = ps.step_id AND te.company_id = 1 JOIN quote_lines ql ON ql.quote_line_guid = w.quote_line_guid AND ql.company_id = 1
+  WHERE w.company_id = 1 AND upper(rtrim(ql.segment)) <> 'MATERIAL DE CLIENTE'),
+o AS (SELECT DISTINCT o FROM v),
+d AS (SELECT DISTINCT work_order_id AS o, family AS f FROM nonconformities WHERE company_id = 1 AND family IS NOT NULL AND work_order_id IN (SELECT o FROM o)),
+x AS (SELECT s, f, o.o, (o.o, s) IN (SELECT (o, s) FROM v WHERE s IS NOT NULL) AS p, (o.o, f) IN (SELECT (o, f) FROM d) AS q
+      FROM o, (SELECT DISTINCT s FROM v WHERE s IS NOT NULL), (SELECT DISTINCT f FROM d)),
+c AS (SELECT s, f, count(*) FILTER (WHERE p) AS n, count(*) FILTER (WHERE p AND q) AS a, count(*) FILTER (WHERE NOT p) AS m, count(*) FILTER (WHERE NOT p AND q) AS b FROM x GROUP BY ALL),
+e AS (SELECT *, (a + b) * n / (n + m) AS e1, (a + b) * m / (n + m) AS e2, (n + m - a - b) * n / (n + m) AS e3, (n + m - a - b) * m / (n + m) AS e4 FROM c)
+SELECT s AS workstation, f AS family, n AS passed, a AS passed_defect, m AS other, b AS other_defect,
+  CASE WHEN m > 0 AND b > 0 THEN (a / n) / (b / m) END AS relative_risk,
+  CASE WHEN n > 0 AND m > 0 AND a + b > 0 AND n + m > a + b THEN (a - e1) ** 2 / e1 + (b - e2) ** 2 / e2 + (n - a - e3) ** 2 / e3 + (m - b - e4) ** 2 / e4 END AS chi_square
+FROM e"""

@@ -9,6 +9,7 @@ from qualimetry.plans import facts, nc_production, reconciliation
 
 JOBS = {
     "nc_production_trace": "nc_production", "nc_rate_control_chart": "nc_production", "order_line_cost_of_quality": "quality_cost",
+    "workstation_defect_association": "nc_production", "invoiced_with_open_ncs": "invoice_quality", "returned_invoice_nc_trace": "invoice_quality",
     "phase_cost_of_quality": "quality_cost", "fact_source_reconciliation": "reconciliation",
 }
 
