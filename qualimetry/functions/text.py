@@ -25,12 +25,6 @@ def norm_key(c: Column | str) -> Column:
     return F.upper(F.rtrim(_c(c)))
 
 
-def is_blank(c: Column | str) -> Column:
-    """True for NULL, empty or space-only text."""
-    x = _c(c)
-    return x.isNull() | (F.rtrim(x) == F.lit(""))
-
-
 def not_excluded_segment(c: Column | str, excluded: str) -> Column:
     """True when the segment is set and is not the excluded one (NULL is false)."""
     return norm_key(c) != F.lit(excluded.upper().rstrip(" "))
