@@ -9,18 +9,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualimetry.llm.tokens import WORD
+from qualimetry.plans.storage import shared_dir
 
-#: Documents on which the rules' cost and selectivity are estimated.
-SAMPLE_ROWS = 2000
+#: Documents, on average, on which the rules' cost and selectivity are estimated, and the tasks that measure them.
+SAMPLE_ROWS, SAMPLE_TASKS = 2000, 8
 SYMBOLS = "[#*$%&|<>]"
 
-#: A text is rejected if any of these holds. ``text``, ``n_words``, ``word_chars``, ``n_symbols`` and ``n_dup_lines`` may be used.
+#: A text is rejected if any of these holds. ``{text}`` stands for the text; the measures of ``text_measures`` may be used.
 RULES = {
     "symbols": "n_symbols > 0.4 * n_words",
     "word_length": "word_chars > 12 * n_words or word_chars < 2.5 * n_words",
-    "repeated_lines": "2 * n_dup_lines > regexp_count(text, '\\n') + 1",
-    "capitals": "char_length(regexp_replace(text, '\\\\p{Lu}+', '')) < 0.7 * char_length(text)",
-    "letters": "char_length(regexp_replace(text, '\\\\P{L}+', '')) < 0.5 * word_chars",
+    "repeated_lines": "2 * n_dup_lines > regexp_count({text}, '\\n') + 1",
+    "capitals": "char_length(regexp_replace({text}, '\\\\p{Lu}+', '')) < 0.7 * char_length({text})",
+    "letters": "char_length(regexp_replace({text}, '\\\\P{L}+', '')) < 0.5 * word_chars",
 }
 
 
@@ -73,11 +74,17 @@ def cascade_order(measured: DataFrame, rules: dict[str, str]) -> list[str]:
 def apply_quality_rules(docs: DataFrame, rules: dict[str, str] = RULES, text: str = "text") -> DataFrame:
     """``docs`` with the measures of ``text_measures`` and ``passed``: no rule rejects the text.
 
-    The rules' order is estimated on up to ``SAMPLE_ROWS`` documents and
-    changes only the cost: each text is tried until the first rule rejects it.
-    A rule that gives null does not reject.
+    The rules' order is estimated on about ``SAMPLE_ROWS`` documents drawn from
+    all and changes only the cost: each text is tried until the first rule
+    rejects it. A rule that gives null does not reject. Columns of the new
+    names in the input are replaced.
     """
-    order = cascade_order(text_measures(docs.limit(SAMPLE_ROWS), text).checkpoint(), rules) if len(rules) > 1 else list(rules)
+    shared_dir(docs.sparkSession)
+    rules = {name: rule.replace("{text}", f"`{text}`") for name, rule in rules.items()}
+    order = list(rules)
+    if len(rules) > 1:
+        drawn = docs.sample(min(1.0, SAMPLE_ROWS / max(1, docs.count())), seed=1).repartition(SAMPLE_TASKS)
+        order = cascade_order(text_measures(drawn, text).checkpoint(), rules)
     rejected = F.lit(False)
     for name in reversed(order):
         rejected = F.when(F.expr(rules[name]), True).otherwise(rejected)

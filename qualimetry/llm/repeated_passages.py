@@ -7,14 +7,31 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from qualimetry.llm import tokens
+from qualimetry.plans.storage import shared_dir
 
-#: Text in one block of documents, and text whose windows one task counts at a time.
+#: Least text in one block of documents, and least text whose windows one task counts at a time.
 BLOCK_BYTES, BUCKET_BYTES = 8 << 20, 24 << 20
+#: Blocks and buckets hold at least the text of which this much, on average, stands in both one block and one bucket.
+SHARED_BYTES = 64
+
+
+def _block_starts(sizes: DataFrame, key: str, block_bytes: int) -> DataFrame:
+    """One row: in ascending order, the first key of every block of about ``block_bytes``.
+
+    ``sizes`` has the key and ``bytes`` of each document and is stored. A block
+    exceeds its size by one key's documents at most.
+    """
+    placed = sizes.where(F.col(key).isNotNull()).repartitionByRange(key).withColumn("__part", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    before = placed.groupBy("__part").agg(F.sum("bytes").alias("__n")).select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
+    upto = F.col("__before") + F.sum("bytes").over(Window.partitionBy("__part").orderBy(key))
+    blocks = placed.join(before, "__part").select(key, F.floor(upto / block_bytes).alias("__block")).groupBy("__block").agg(F.min(key).alias("__first"))
+    return blocks.agg(F.sort_array(F.collect_list(F.col("__first").cast("long"))).alias("starts"))
 
 
 def _windows(table: pa.Table, key: str, text: str, size: int):
@@ -72,22 +89,30 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, key: str = "doc_
     Documents are dealt into blocks by ranges of the key. Each block sends its
     distinct Rabin-Karp window hashes (64 bits) to be counted, so a passage in
     a third of all documents costs one entry per block; one bit per hash comes
-    back, telling whether an earlier block has it.
+    back, telling whether an earlier block has it. Blocks are cut by bytes of
+    text, and grow with the square root of the input (80 MB at 100 TB), as do
+    the shares of hashes counted together. So a block sends many hashes at a
+    time at any size, and the list of block borders stays small (10 MB then).
+    The key is an integer column.
     """
     docs = docs.drop("n_words", "n_removed", "removed")
     columns = docs.columns
-    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    n_blocks = max(1, math.ceil(size / BLOCK_BYTES))
     spark = docs.sparkSession
-    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / BUCKET_BYTES))
-    cuts = docs.agg(F.percentile_approx(key, [i / n_blocks for i in range(1, n_blocks)], max(10_000, 4 * n_blocks))).first()[0] if n_blocks > 1 else []
-    block = F.lit(0)
-    if cuts:
-        steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
-        bounds = F.lit([int(c) for c in cuts])
-        block = F.aggregate(F.lit(steps), F.lit(0), lambda lo, step: F.when(F.get(bounds, lo + step - 1) <= F.col(key), lo + step).otherwise(lo))
+    shared_dir(spark)
+    sizes = docs.select(key, F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes")).checkpoint()
+    size = sizes.agg(F.sum("bytes")).first()[0] or 0
+    least = math.isqrt(SHARED_BYTES * size)
+    block_bytes = max(BLOCK_BYTES, least)
+    n_blocks = size // block_bytes + 1
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / max(BUCKET_BYTES, least)))
+    starts = F.col("__starts")
+    steps = F.lit([1 << k for k in reversed(range(n_blocks.bit_length()))])
+    block = F.aggregate(steps, F.lit(0), lambda lo, step: F.when(F.get(starts, lo + step - 1) <= F.col(key), lo + step).otherwise(lo))
     spread = F.pmod(F.xxhash64(text), F.lit(n_blocks)).cast("int")
-    blocked = docs.withColumn("__block", F.when(F.col(key).isNull(), spread).otherwise(block).cast("int"))
+    blocked = (
+        docs.withColumn("__starts", _block_starts(sizes, key, block_bytes).scalar())
+        .withColumn("__block", F.when(F.col(key).isNull(), spread).otherwise(block).cast("int")).drop("__starts")
+    )
 
     def send(table: pa.Table) -> pa.Table:
         distinct = _windows(table.sort_by(key), key, text, window)[0]

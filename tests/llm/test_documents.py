@@ -141,6 +141,31 @@ def test_quality_rules(spark):
     assert {r.text: r.passed for r in got} == texts
 
 
+def test_rules_judge_any_text_column(spark):
+    rows = [("THE RIVER RISES EARLY IN SPRING AND THE MILL TURNS", 1), ("The river rises early in spring and the mill turns", 1), (None, 1)]
+    got = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "`main body` string, text int"), text="main body").collect()
+    assert {r["main body"]: r.passed for r in got} == {rows[0][0]: False, rows[1][0]: True, None: True}
+
+
+def test_documents_are_kept_by_length_repetition_and_rules(spark, tmp_path):
+    line = lambda i: " ".join(f"{w.lower()}{'abcdefghij'[i % 10]}" for w in WORDS[i : i + 10])
+    varied = "\n".join(line(i) for i in range(0, 60, 10))
+    texts = {1: (varied, False, True), 2: (line(0), True, False), 3: ("\n".join([varied] * 2), True, False), 4: (varied.upper(), False, False), 5: (None, True, False)}
+    spark.createDataFrame([(i, t) for i, (t, *_) in texts.items()], "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = quality_rules.document_quality(spark, str(tmp_path)).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in got} == {i: (failed, kept) for i, (_, failed, kept) in texts.items()}
+
+
+def test_blocks_are_cut_by_bytes(spark):
+    sizes = [(i, 1 if i % 10 else 900) for i in range(-50, 50)] + [(None, 5000), (7, 1)]
+    starts = repeated_passages._block_starts(spark.createDataFrame(sizes, "doc_id bigint, bytes bigint"), "doc_id", 1000).first()[0]
+    of = Counter()
+    for key, n in sizes:
+        if key is not None:
+            of[sum(s <= key for s in starts)] += n
+    assert starts == sorted(starts) and starts[0] == -50 and max(of.values()) < 1900 and len(of) == sum(n for k, n in sizes if k is not None) // 1000 + 1
+
+
 def test_languages(spark):
     sounds = {"aa": ["ba", "be", "na", "no", "ri"], "bb": ["sch", "ung", "eit", "ver", "ö"], "cc": ["eau", "ié", "que", "oi", "les"]}
     rng = random.Random(5)
