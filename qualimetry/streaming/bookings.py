@@ -230,36 +230,35 @@ def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps:
 
 # --- stateful alerts ---------------------------------------------------------------
 
-FIRST_BOOKING_SCHEMA = "work_order_id bigint, work_order_no string, entry_id bigint, entry_ts timestamp_ntz, recorded_ts timestamp_ntz"
 OVERTIME_SCHEMA = "operator_id bigint, entry_date date, entry_id bigint, recorded_ts timestamp_ntz, minutes_at_alert bigint"
 
 
-def _first_booking(key, frames, state: GroupState):
-    """Emit the first-arriving booking of a work order once; afterwards the state says 'alerted'."""
-    if state.exists:
-        return
-    first = None
-    for frame in frames:
-        first = pd.concat([first, frame]) if first is not None else frame
-        first = first.sort_values(["recorded_ts", "entry_id"], kind="stable").head(1)
-    state.update((True,))
-    yield first[["work_order_id", "work_order_no", "entry_id", "entry_ts", "recorded_ts"]]
-
-
 def stream_first_booking_alerts(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame) -> DataFrame:
-    """One alert per work order, raised by its first booking to arrive (recorded_ts, then entry_id)."""
+    """One alert per work order, raised by its first booking to arrive (recorded_ts, then entry_id).
+
+    The alerts raised so far are the only memory: each batch is reduced to one
+    booking per work order, map-side first, so a catch-all order with very
+    many bookings costs no more than any other.
+    """
     alerts = SnapshotTable(spark, f"{out}/alerts")
     cid = DEFAULT.company_id
     ctx = steps.where(F.col("company_id") == cid).select("step_id", "work_order_id").join(
         work_orders.where(F.col("company_id") == cid).select("work_order_id", "work_order_no"), "work_order_id"
     )
-    stream = booking_stream(spark, folder).where(F.col("company_id") == cid).join(ctx, "step_id").select(
-        "work_order_id", "work_order_no", "entry_id", "entry_ts", "recorded_ts"
-    )
-    raised = stream.groupBy("work_order_id").applyInPandasWithState(
-        _first_booking, FIRST_BOOKING_SCHEMA, "alerted boolean", "append", GroupStateTimeout.NoTimeout
-    )
-    run_to_end(raised, lambda df, b: append_once(alerts, df, b), f"{out}/_checkpoint")
+    stream = booking_stream(spark, folder).where(F.col("company_id") == cid).join(ctx, "step_id")
+    booking = F.struct("recorded_ts", "entry_id", "entry_ts", "work_order_no")
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        if batch_id <= committed_batch(alerts):
+            return
+        first = df.groupBy("work_order_id").agg(F.min(booking).alias("b")).select(
+            "work_order_id", "b.work_order_no", "b.entry_id", "b.entry_ts", "b.recorded_ts"
+        )
+        if alerts.snapshot() is not None:
+            first = first.join(alerts.read().select("work_order_id"), "work_order_id", "left_anti")
+        alerts.append(first, label=str(batch_id))
+
+    run_to_end(stream, handle, f"{out}/_checkpoint")
     return alerts.read()
 
 

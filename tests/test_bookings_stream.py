@@ -57,3 +57,13 @@ def test_overtime_alert_once_over_restarts(spark, tmp_path):
         _deliver(spark, inp, rows)
         alerts = bookings.stream_operator_overtime_alerts(spark, inp, out, limit_minutes=25)
     assert [(r.operator_id, r.entry_id, r.minutes_at_alert) for r in alerts.collect()] == [(7, 3, 30)]
+
+
+def test_first_booking_raises_the_only_alert_of_its_order(spark, tmp_path):
+    inp, out = str(tmp_path / "in"), str(tmp_path / "out")
+    steps = spark.createDataFrame([(5, 1, 50, 10, "saw"), (5, 2, 60, 10, "saw")], ERP_SCHEMAS["process_steps"])
+    orders = spark.createDataFrame([(50, 1, "000123", None, None, None, None)], ERP_SCHEMAS["work_orders"])
+    for rows in DELIVERIES:
+        _deliver(spark, inp, rows)
+        alerts = bookings.stream_first_booking_alerts(spark, inp, out, steps, orders)
+    assert [(r.work_order_id, r.work_order_no, r.entry_id, r.entry_ts.hour) for r in alerts.collect()] == [(50, "000123", 1, 8)]
