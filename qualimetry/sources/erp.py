@@ -7,6 +7,9 @@ it for row-group skipping.
 
 from __future__ import annotations
 
+from multiprocessing.pool import ThreadPool
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -88,6 +91,10 @@ ERP_SCHEMAS: dict[str, StructType] = {
 }
 
 
+#: How many files have their schema read at the same time.
+FOOTERS_AT_ONCE = 16
+
+
 class SchemaMismatch(ValueError):
     """A source file lacks a declared column, stores it with another type or has a column that is not declared."""
 
@@ -109,14 +116,19 @@ def _check_schema(name: str, found: StructType, declared: StructType) -> None:
 def read_erp_table(spark: SparkSession, path: str, name: str, verify: bool = True) -> DataFrame:
     """Read one raw table with its declared schema.
 
-    With ``verify`` the Parquet footer schema is compared first (a metadata
-    read, no data scan); a missing, mistyped or undeclared column raises SchemaMismatch
-    instead of silently reading NULLs.
+    With ``verify`` the schema in the footer of each of its Parquet files is
+    compared first (a metadata read, no data scan); a missing, mistyped or
+    undeclared column in any file raises SchemaMismatch instead of silently
+    reading NULLs.
     """
     declared = ERP_SCHEMAS[name]
+    table = spark.read.schema(declared).parquet(path)
     if verify:
-        _check_schema(name, spark.read.option("mergeSchema", "true").parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+        # A merged schema would hide a column that only some files lack.
+        with ThreadPool(FOOTERS_AT_ONCE) as pool:
+            for file, found in pool.imap_unordered(lambda f: (f, spark.read.parquet(unquote(f)).schema), table.inputFiles()):
+                _check_schema(f"{name} ({file})", found, declared)
+    return table
 
 
 class ErpSource:

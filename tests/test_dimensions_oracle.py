@@ -32,3 +32,12 @@ def test_ingest_rejects_missing_column(spark, tmp_path):
     bad.write.parquet(str(tmp_path / "segment_types.parquet"))
     with pytest.raises(erp.SchemaMismatch, match="missing column segment"):
         erp.read_erp_table(spark, str(tmp_path / "segment_types.parquet"), "segment_types")
+
+
+def test_ingest_rejects_a_single_file_without_a_column(spark, tmp_path):
+    folder = str(tmp_path / "segments of May.parquet")
+    spark.createDataFrame([(1, 1, "A")], erp.ERP_SCHEMAS["segment_types"]).write.parquet(folder)
+    assert erp.read_erp_table(spark, folder, "segment_types").count() == 1
+    spark.createDataFrame([(2, 1)], "segment_id bigint, company_id int").write.mode("append").parquet(folder)
+    with pytest.raises(erp.SchemaMismatch, match="missing column segment"):
+        erp.read_erp_table(spark, folder, "segment_types")
