@@ -41,7 +41,7 @@ def _split(df: DataFrame, holdout_every: int) -> tuple[DataFrame, DataFrame]:
     return df.where(~held), df.where(held)
 
 
-def _save(spark: SparkSession, model, metrics: dict, job: str, target: str | None) -> str:
+def save_model(spark: SparkSession, model, metrics: dict, job: str, target: str | None) -> str:
     out = target or new_run_dir(spark, job)
     model.write().save(f"{out}/model")
     spark.createDataFrame([metrics]).coalesce(1).write.json(f"{out}/metrics")
@@ -92,7 +92,7 @@ def nc_family_text_classifier(
     predicted = predictor.transform(held).select("nc_id", "family", "predicted_family")
     accuracy = predicted.agg(F.avg((F.col("family") == F.col("predicted_family")).cast("double"))).first()[0]
     metrics = {"held_out_accuracy": accuracy, "families": len(labels), "reg_param": reg}
-    _save(spark, predictor, metrics, "nc_family_text_classifier", target)
+    save_model(spark, predictor, metrics, "nc_family_text_classifier", target)
     return predicted
 
 
@@ -158,7 +158,7 @@ def nc_rework_classifier(
     loss = -(F.col("label") * F.log(q) + (1 - F.col("label")) * F.log(1 - q))
     held_loss = scored.agg(F.avg(loss)).first()[0]
     rate = train.agg(F.avg("label")).first()[0]
-    _save(spark, model, {"held_out_log_loss": held_loss, "training_rework_rate": rate}, "nc_rework_classifier", target)
+    save_model(spark, model, {"held_out_log_loss": held_loss, "training_rework_rate": rate}, "nc_rework_classifier", target)
     return scored
 
 
