@@ -25,13 +25,37 @@ NOTICES = [
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license", "gnu general public license"),
     ("gpl", "this work is licensed under the gnu general public license version 3", "gnu general public license"),
+    ("bsd-3-clause", "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "may be used to endorse or promote products derived from this software"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", "all copyright and related or neighboring rights"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "with or without fee is hereby granted"),
     ("lgpl", "under the terms of the gnu lesser general public license as published by the free software foundation", "gnu lesser general public license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files", "permission is hereby granted free of charge"),
     ("mpl", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
     ("reserved", "all rights reserved", "all rights reserved"),
     ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software", "in no event will the authors be held liable"),
 ]
+#: Wordings that tell the version of a licence; they must stand whole.
+VERSIONS = {
+    "apache license version 2 0": "apache-2.0",
+    "cc by 4 0": "cc-by-4.0",
+    "cc by nc 4 0": "cc-by-nc-4.0",
+    "cc by nc nd 4 0": "cc-by-nc-nd-4.0",
+    "cc by nc sa 4 0": "cc-by-nc-sa-4.0",
+    "cc by nd 4 0": "cc-by-nd-4.0",
+    "cc by sa 4 0": "cc-by-sa-4.0",
+    "gnu affero general public license as published by the free software foundation either version 3": "agpl-3.0",
+    "gnu general public license as published by the free software foundation either version 2": "gpl-2.0",
+    "gnu general public license as published by the free software foundation either version 3": "gpl-3.0",
+    "gnu general public license version 2": "gpl-2.0",
+    "gnu general public license version 3": "gpl-3.0",
+    "gnu lesser general public license as published by the free software foundation either version 2 1": "lgpl-2.1",
+    "gnu lesser general public license as published by the free software foundation either version 3": "lgpl-3.0",
+    "mozilla public license v 2 0": "mpl-2.0",
+}
+NOTICES += [(label, wording, wording) for wording, label in VERSIONS.items()]
 #: How many of a notice's indexed words must agree on its place, and the least percentage of its words found there.
 AGREEING, LEAST_PERCENT = 2, 80
 
@@ -79,6 +103,8 @@ class NoticeIndex:
         self.entries, self.postings = [], defaultdict(list)
         for exact, label, notice, key in [*((True, v, k, k) for k, v in phrases.items()), *((False, *n) for n in notices)]:
             words, key = notice.encode().split(), key.encode().split()
+            if not all(frequency[w] for w in key):
+                continue  # The key phrase stands nowhere.
             at = next(i for i in range(len(words)) if words[i : i + len(key)] == key)
             # Every place of a phrase holds its rarest word. Of a notice some words may be missing, and enough others must be left to agree;
             # a word that no document has could never do so.

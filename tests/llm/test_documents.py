@@ -225,6 +225,30 @@ def test_notice_with_words_left_out_or_put_in(spark):
     assert {r.doc_id: [(m.label, m.start, m.share) for m in r.matches] for r in found} == {0: [("isc", 1, 19 / 20)], 1: [("isc", 0, 1.0)], 2: []}
 
 
+def test_versions_and_families_of_licenses(spark):
+    gnu = "under the terms of the GNU {} Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    texts = {
+        gnu.format("General", 3): {"gpl", "gpl-3.0"}, gnu.format("General", 2): {"gpl", "gpl-2.0"}, "GNU General Public License, version 3.": {"gpl", "gpl-3.0"},
+        gnu.format("Lesser General", "2.1"): {"lgpl", "lgpl-2.1"}, gnu.format("Affero General", 3): {"agpl", "agpl-3.0"},
+        "Licensed under CC BY-NC 4.0.": {"cc-by", "cc-by-nc-4.0"}, "Licensed under CC BY-NC.": {"cc-by"}, "the Apache License, Version 2.0": {"apache", "apache-2.0"},
+        "THIS SOFTWARE IS PROVIDED 'AS IS', WITHOUT ANY EXPRESS OR IMPLIED WARRANTY. IN NO EVENT WILL THE AUTHORS BE HELD LIABLE FOR ANY DAMAGES ARISING FROM THE USE OF THIS SOFTWARE.": {"zlib"},
+        "Neither the name of Example Works nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission": {"bsd-3-clause"},
+    }
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: {m.label for m in r.matches} for r in found} == dict(enumerate(texts.values()))
+
+
+def test_license_names_equal_a_search_word_by_word(spark):
+    rng = random.Random(5)
+    parts = ["gnu", "General", "public", "license", "apache", "cc", "BY", "mit", "gnu general public license", "MIT License", "4", "0", "naïve"]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", ", ", "-", "\n"]) for _ in range(rng.randrange(60))) for _ in range(200)]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    for r in found:
+        w = re.findall("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+", texts[r.doc_id].lower())
+        places = [(i, label) for i in range(len(w)) for phrase, label in licenses.PHRASES.items() if w[i : i + len(phrase.split())] == phrase.split()]
+        assert r.n_words == len(w) and sorted((m.start, m.label) for m in r.matches if m.exact) == sorted(places)
+
+
 def test_contamination(spark):
     item, short = prose(50, 40), "only three words"
     w = words(item)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -100,6 +101,26 @@ def test_url_rules(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == cases
 
 
+def test_longest_entry_equals_a_search_through_all_entries(spark):
+    rng = random.Random(3)
+    hosts = [".".join(rng.choice("ab") for _ in range(rng.randrange(1, 5))) for _ in range(40)]
+    paths = ["/" + "/".join(rng.choice(["x", "y", "xx", ""]) for _ in range(rng.randrange(4))) for _ in range(40)]
+    listed = {(rng.choice(hosts) + rng.choice(paths), rng.random() < 0.6) for _ in range(60)}
+    # An entry has one verdict, whether it is a rule or not.
+    entries = [(entry, "block" if len(entry) % 2 else "allow", is_rule) for entry, is_rule in sorted(listed)]
+    urls = [f"http://{h}{p}" for h in hosts for p in paths]
+    got = url_rules.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), spark.createDataFrame(entries, "entry string, verdict string, is_rule boolean")).collect()
+
+    def fits(entry, host, path):
+        site, slash, start = entry.partition("/")
+        return (host == site or host.endswith("." + site)) and path.startswith(slash + start)
+
+    for r in got:
+        best = max(((is_rule, len(e), e, v) for e, v, is_rule in entries if fits(e, r.host, r.path)), default=None)
+        assert (r.rule, r.verdict) == ((best[2] if best[0] else None, best[3]) if best else (None, "allow"))
+    assert len(got) == len(urls) and len({(r.rule is None, r.verdict) for r in got}) == 4
+
+
 def test_spam_sites_are_found_by_name(spark, tmp_path):
     spam = ["m.casino-win.example.com", "ADS-track.example.com", "spam-farm.example.com", "a.b.best-poker24.example", "xxx.example.com"]
     fine = ["adult-education.example.com", "free-farm.example.com", "anti-spam.example.com", "loads.example.com", "news.xxx", "example.com"]
