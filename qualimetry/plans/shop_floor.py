@@ -41,7 +41,8 @@ def dedupe_time_entries(spark: SparkSession, source: str, target: str | None = N
 
 def daily_shop_floor_load(spark: SparkSession, source: str) -> DataFrame:
     """Bookings, minutes, active operators and the hottest step's share per company and day."""
-    entries = unique_entries(ErpSource(spark, source).table("time_entries"))
+    # Copies are equal rows. Comparing all columns gives both uses below the same shuffle, so the table is read once.
+    entries = ErpSource(spark, source).table("time_entries").select("entry_id", "company_id", "step_id", "operator_id", "entry_ts", "minutes").distinct()
     hottest = (
         entries.groupBy("step_id").agg(F.count(F.lit(1)).alias("n"))
         .agg(F.min_by("step_id", F.struct(-F.col("n"), F.col("step_id"))).alias("step_id"))
