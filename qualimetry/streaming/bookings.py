@@ -1,7 +1,7 @@
 """Streaming jobs over time entries read in arrival order.
 
-Bookings arrive as Parquet files in a folder (one file per delivery); the
-stream reads them in arrival order. Resent copies repeat an entry_id and are
+Bookings arrive as Parquet files in a folder; the stream reads them in arrival
+order, ``files_per_batch`` at a time (the number of files of one delivery). Resent copies repeat an entry_id and are
 dropped; no booking is dropped for being late. ``stream_dedupe`` does so
 without state that grows, as the first job of a chain.
 
@@ -15,12 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from qualimetry.config import DEFAULT, ModelConfig
+from qualimetry.operators.joins import join_null_safe
 from qualimetry.operators.sessions import merge_sessions, sessions
 from qualimetry.sources.erp import ERP_SCHEMAS
 from qualimetry.sources.snapshot_table import SnapshotTable
@@ -74,7 +73,7 @@ def append_once(table: SnapshotTable, df: DataFrame, batch_id: int) -> None:
 # --- dedupe -------------------------------------------------------------------
 
 
-def stream_dedupe(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def stream_dedupe(spark: SparkSession, folder: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Append each booking's first arrival to a clean table; returns the table.
 
     A resent copy repeats its booking in every column, ``recorded_ts``
@@ -95,7 +94,7 @@ def stream_dedupe(spark: SparkSession, folder: str, out: str) -> DataFrame:
             arrived = arrived.join(clean.read(snap, days).select("entry_id"), "entry_id", "left_anti").select(df.columns)
         clean.append(arrived, label=str(batch_id), part_value=day)
 
-    run_to_end(booking_stream(spark, folder), handle, f"{out}/_checkpoint")
+    run_to_end(booking_stream(spark, folder, files_per_batch), handle, f"{out}/_checkpoint")
     return clean.read()
 
 
@@ -115,12 +114,12 @@ def step_context(spark: SparkSession, steps: DataFrame, work_orders: DataFrame,
     return own.join(wo, "work_order_id", "left").unionByName(other, allowMissingColumns=True)
 
 
-def stream_enrich(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame) -> DataFrame:
+def stream_enrich(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """Bookings of the company joined to step and work order; others quarantined with a reason."""
     enriched = SnapshotTable(spark, f"{out}/enriched")
     quarantine = SnapshotTable(spark, f"{out}/quarantine")
     context = step_context(spark, steps, work_orders)
-    stream = first_arrivals(booking_stream(spark, folder).where(F.col("company_id") == DEFAULT.company_id))
+    stream = first_arrivals(booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == DEFAULT.company_id))
     joined = stream.join(context, "step_id", "left")
     reason = (
         F.when(F.col("work_order_id").isNull() & F.col("__other").isNotNull() & F.col("seq").isNull(), F.lit("step_other_company"))
@@ -144,7 +143,7 @@ def stream_enrich(spark: SparkSession, folder: str, out: str, steps: DataFrame,
 # --- daily totals with a late side table -------------------------------------------
 
 
-def stream_daily_bookings(spark: SparkSession, folder: str, out: str, late_after_days: int = 7) -> DataFrame:
+def stream_daily_bookings(spark: SparkSession, folder: str, out: str, late_after_days: int = 7, files_per_batch: int = 1) -> DataFrame:
     """Daily booking totals per company; bookings recorded more than ``late_after_days`` late go aside.
 
     Each micro-batch's partial totals are added to the stored totals of the
@@ -152,7 +151,7 @@ def stream_daily_bookings(spark: SparkSession, folder: str, out: str, late_after
     """
     totals = SnapshotTable(spark, f"{out}/totals")
     late_table = SnapshotTable(spark, f"{out}/late")
-    stream = first_arrivals(booking_stream(spark, folder)).withColumn(
+    stream = first_arrivals(booking_stream(spark, folder, files_per_batch)).withColumn(
         "__late", F.col("recorded_ts") > F.col("entry_ts") + F.make_dt_interval(days=F.lit(late_after_days))
     )
     keys = ["company_id", "entry_date"]
@@ -182,7 +181,7 @@ def stream_daily_bookings(spark: SparkSession, folder: str, out: str, late_after
 # --- hourly windows joined to a static step table --------------------------------------
 
 
-def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps: DataFrame) -> DataFrame:
+def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """One-hour tumbling windows of bookings per workstation, updated in place as late rows arrive.
 
     The windowed aggregate keeps its state in Spark's state store (no
@@ -192,7 +191,7 @@ def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps:
     """
     result = SnapshotTable(spark, f"{out}/windows", partitioned=True)
     own_steps = steps.where(F.col("company_id") == DEFAULT.company_id).select("step_id", "workstation")
-    stream = first_arrivals(booking_stream(spark, folder).where(F.col("company_id") == DEFAULT.company_id))
+    stream = first_arrivals(booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == DEFAULT.company_id))
     windows = (
         stream.join(own_steps, "step_id")
         .groupBy("workstation", F.window("entry_ts", "1 hour").alias("w"))
@@ -230,10 +229,10 @@ def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps:
 
 # --- stateful alerts ---------------------------------------------------------------
 
-OVERTIME_SCHEMA = "operator_id bigint, entry_date date, entry_id bigint, recorded_ts timestamp_ntz, minutes_at_alert bigint"
+TOTALS_SCHEMA = "operator_id bigint, entry_date date, total bigint, alerted boolean"
 
 
-def stream_first_booking_alerts(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame) -> DataFrame:
+def stream_first_booking_alerts(spark: SparkSession, folder: str, out: str, steps: DataFrame, work_orders: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """One alert per work order, raised by its first booking to arrive (recorded_ts, then entry_id).
 
     The alerts raised so far are the only memory: each batch is reduced to one
@@ -245,7 +244,7 @@ def stream_first_booking_alerts(spark: SparkSession, folder: str, out: str, step
     ctx = steps.where(F.col("company_id") == cid).select("step_id", "work_order_id").join(
         work_orders.where(F.col("company_id") == cid).select("work_order_id", "work_order_no"), "work_order_id"
     )
-    stream = booking_stream(spark, folder).where(F.col("company_id") == cid).join(ctx, "step_id")
+    stream = booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == cid).join(ctx, "step_id")
     booking = F.struct("recorded_ts", "entry_id", "entry_ts", "work_order_no")
 
     def handle(df: DataFrame, batch_id: int) -> None:
@@ -262,38 +261,53 @@ def stream_first_booking_alerts(spark: SparkSession, folder: str, out: str, step
     return alerts.read()
 
 
-def _overtime(limit: int):
-    def step(key, frames, state: GroupState):
-        total, alerted = state.get if state.exists else (0, False)
-        if alerted:
-            return
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(["recorded_ts", "entry_id"], kind="stable")
-        running = total + batch["minutes"].fillna(0).astype("int64").cumsum()
-        crossed = batch[running > limit]
-        if len(crossed):
-            first = crossed.index[0]
-            row = batch.loc[[first], ["operator_id", "entry_date", "entry_id", "recorded_ts"]].copy()
-            row["minutes_at_alert"] = int(running.loc[first])
-            state.update((int(running.iloc[-1]), True))
-            yield row
-        else:
-            state.update((int(running.iloc[-1]), False))
-
-    return step
-
-
-def stream_operator_overtime_alerts(spark: SparkSession, folder: str, out: str, limit_minutes: int = 600) -> DataFrame:
-    """Alert once per operator and day when the arrived minutes first exceed ``limit_minutes``."""
+def stream_operator_overtime_alerts(
+    spark: SparkSession, folder: str, out: str, limit_minutes: int = 600, files_per_batch: int = 1
+) -> DataFrame:
+    """Alert once per operator and day when the arrived minutes first exceed ``limit_minutes``.
+
+    The minutes arrived so far are stored per operator and day, in parts by
+    month. A batch reads and replaces the months it books on. Its alerts are
+    committed first, so a batch replayed after a stop in between finds the
+    totals it started from.
+    """
     alerts = SnapshotTable(spark, f"{out}/alerts")
+    totals = SnapshotTable(spark, f"{out}/totals", partitioned=True)
+    keys = ["operator_id", "entry_date"]
+    month = F.trunc("entry_date", "month")
     stream = (
-        first_arrivals(booking_stream(spark, folder))
+        first_arrivals(booking_stream(spark, folder, files_per_batch))
         .where((F.col("company_id") == DEFAULT.company_id) & F.col("operator_id").isNotNull())
-        .select("operator_id", F.to_date("entry_ts").alias("entry_date"), "entry_id", "recorded_ts", "minutes")
-    )
-    raised = stream.groupBy("operator_id", "entry_date").applyInPandasWithState(
-        _overtime(limit_minutes), OVERTIME_SCHEMA, "total bigint, alerted boolean", "append", GroupStateTimeout.NoTimeout
+        .select("operator_id", F.to_date("entry_ts").alias("entry_date"), "entry_id", "recorded_ts", F.coalesce("minutes", F.lit(0)).alias("minutes"))
     )
-    run_to_end(raised, lambda df, b: append_once(alerts, df, b), f"{out}/_checkpoint")
+    arrival = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("recorded_ts"), F.asc_nulls_last("entry_id"))
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        if batch_id <= committed_batch(totals):
+            return
+        df = df.persist()
+        months = [r[0] for r in df.select(month.cast("string")).distinct().collect()]
+        snap = totals.snapshot()
+        stored = totals.read(snap, months) if snap else spark.createDataFrame([], TOTALS_SCHEMA)
+        running = F.coalesce("total", F.lit(0)) + F.sum("minutes").over(arrival.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        booked = join_null_safe(df, stored, keys, "left").select(
+            *keys, "entry_id", "recorded_ts", "alerted", running.alias("minutes_at_alert"), F.row_number().over(arrival).alias("nth")
+        )
+        crossing = booked.where((F.col("minutes_at_alert") > limit_minutes) & ~F.coalesce("alerted", F.lit(False)))
+        raised = crossing.groupBy(*keys).agg(F.min(F.struct("nth", "entry_id", "recorded_ts", "minutes_at_alert")).alias("first")).select(
+            *keys, "first.entry_id", "first.recorded_ts", "first.minutes_at_alert"
+        ).persist()
+        append_once(alerts, raised, batch_id)
+        arrived = df.groupBy(*keys).agg(F.sum("minutes").alias("total"), F.lit(False).alias("alerted"))
+        marks = raised.select(*keys, F.lit(0).cast("bigint").alias("total"), F.lit(True).alias("alerted"))
+        updated = stored.unionByName(arrived).unionByName(marks).groupBy(*keys).agg(
+            F.sum("total").alias("total"), F.bool_or("alerted").alias("alerted")
+        )
+        totals.replace_parts(updated, month, months, label=str(batch_id))
+        raised.unpersist()
+        df.unpersist()
+
+    run_to_end(stream, handle, f"{out}/_checkpoint")
     return alerts.read()
 
 
@@ -302,7 +316,7 @@ def stream_operator_overtime_alerts(spark: SparkSession, folder: str, out: str,
 SESSION_BUCKETS = 64
 
 
-def stream_operator_sessions(spark: SparkSession, folder: str, out: str, gap_hours: int = 2) -> DataFrame:
+def stream_operator_sessions(spark: SparkSession, folder: str, out: str, gap_hours: int = 2, files_per_batch: int = 1) -> DataFrame:
     """Session windows of each operator's bookings, merged as bookings arrive.
 
     A batch's bookings form sessions of their own, which are merged with the
@@ -313,7 +327,7 @@ def stream_operator_sessions(spark: SparkSession, folder: str, out: str, gap_hou
     result = SnapshotTable(spark, f"{out}/sessions", partitioned=True)
     bucket = F.pmod(F.xxhash64("operator_id"), F.lit(SESSION_BUCKETS))
     gap = gap_hours * 3600
-    stream = first_arrivals(booking_stream(spark, folder)).where(
+    stream = first_arrivals(booking_stream(spark, folder, files_per_batch)).where(
         (F.col("company_id") == DEFAULT.company_id) & F.col("operator_id").isNotNull()
     ).select("operator_id", "entry_id", "entry_ts", "minutes")
 
