@@ -6,6 +6,7 @@ import unicodedata
 from collections import Counter
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from oracle import assert_same_rows, data_dir
 from qualimetry.plans import entities, nc_analytics as na
@@ -60,6 +61,13 @@ def test_outlier_trim_matches_brute_force(spark, scale):
         assert g.mean_kept == pytest.approx(sum(kept) / len(kept))
 
 
+def test_outlier_trim_stores_its_values_once(spark, monkeypatch):
+    stored, checkpoint = [], DataFrame.checkpoint
+    monkeypatch.setattr(type(spark.range(1)), "checkpoint", lambda df, eager=True: stored.append(df.columns) or checkpoint(df, eager))
+    found = na.nc_cost_outlier_trim(spark, data_dir("sf0.01")).collect()
+    assert max(r.passes_dropping for r in found) > 1 and len(stored) == 1
+
+
 def _words(text):
     return set(re.findall(r"[^\W_]+", unicodedata.normalize("NFC", text).casefold()))
 
