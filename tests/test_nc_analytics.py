@@ -1,6 +1,7 @@
 """Iterative, sampled and text-based NC analytics against brute-force versions."""
 
 import math
+import random
 import re
 import unicodedata
 from collections import Counter
@@ -92,6 +93,18 @@ def test_near_duplicates_recall_and_exactness(spark):
     assert len(set(got) & set(truth)) >= 0.95 * len(truth)
 
 
+def test_similar_sets_are_all_found_without_a_broadcast(spark):
+    rng = random.Random(5)
+    sets = [frozenset(rng.sample(range(60), rng.randint(5, 40))) for _ in range(150)]
+    sets = list(dict.fromkeys(sets + [s ^ {rng.randrange(60)} for s in sets] + [frozenset(range(n)) for n in range(50, 90, 3)]))
+    want = {(a, b) for a in range(len(sets)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    rows = spark.createDataFrame([(i, sorted(map(str, s))) for i, s in enumerate(sets)], "set_id bigint, words array<string>")
+    found = na.similar_sets(rows, 0.8)
+    got = [(max(r.set_a, r.set_b), min(r.set_a, r.set_b)) for r in found.collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_entity_groups_match_union_find(spark):
     folder = data_dir("odd")
     rows = ErpSource(spark, folder).company("customers").collect()
