@@ -46,14 +46,22 @@ def assign_sessions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_
 
 def sessions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds: int, value: str) -> DataFrame:
     """One row per session: keys, session_start, session_end, entries, sum of ``value`` (NULL if none)."""
+    return merge_sessions(day_sessions(df, keys, ts, tiebreak, gap_seconds, value), keys, gap_seconds)
+
+
+def day_sessions(df: DataFrame, keys: list[str], ts: str, tiebreak: str, gap_seconds: int, value: str) -> DataFrame:
+    """Sessions cut at midnight, made in one pass over the events; ``merge_sessions`` joins these few rows across days."""
+    rows = df.dropna(subset=[*keys, ts]).withColumn("__day", F.to_date(ts))
+    in_day = Window.partitionBy(*keys, "__day").orderBy(ts, tiebreak)
+    prev = F.lag(ts).over(in_day)
+    begins = prev.isNull() | (F.col(ts) > prev + F.make_dt_interval(secs=F.lit(gap_seconds)))
+    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        assign_sessions(df, keys, ts, tiebreak, gap_seconds)
-        .groupBy(*keys, "session_start")
-        .agg(
-            F.max(ts).alias("session_end"),
-            F.count(F.lit(1)).alias("entries"),
-            F.sum(value).alias("minutes"),
-        )
+        rows.withColumn("__begins", F.when(begins, F.col(ts)))
+        .withColumn("session_start", F.max("__begins").over(upto))
+        .groupBy(*keys, "__day", "session_start")
+        .agg(F.max(ts).alias("session_end"), F.count(F.lit(1)).alias("entries"), F.sum(value).alias("minutes"))
+        .drop("__day")
     )
 
 

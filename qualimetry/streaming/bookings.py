@@ -2,8 +2,9 @@
 
 Bookings arrive as Parquet files in a folder; the stream reads them in arrival
 order, ``files_per_batch`` at a time (the number of files of one delivery). Resent copies repeat an entry_id and are
-dropped; no booking is dropped for being late. ``stream_dedupe`` does so
-without state that grows, as the first job of a chain.
+dropped; no booking is dropped for being late. For this a job stores the ids
+that have arrived with their recording times, and compares a batch with those
+recorded about the same time.
 
 Results are committed per micro-batch into :class:`SnapshotTable` tables,
 labelled with the batch id. After a restart Spark replays at most the last
@@ -13,6 +14,7 @@ committed is skipped, so no row is written twice and none is lost.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,10 +22,13 @@ from pyspark.sql import functions as F
 
 from qualimetry.config import DEFAULT, ModelConfig
 from qualimetry.operators.joins import join_null_safe
-from qualimetry.operators.sessions import merge_sessions, sessions
+from qualimetry.operators.sessions import day_sessions, merge_sessions
 from qualimetry.sources.erp import ERP_SCHEMAS
 from qualimetry.sources.snapshot_table import SnapshotTable
 
+#: A resent copy is recorded at most so many days after its booking.
+RESENT_DAYS = 3
+
 
 def booking_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
     """Time entries arriving as files in ``folder``, oldest file first."""
@@ -34,6 +39,33 @@ def booking_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -
     )
 
 
+def new_bookings(batch: DataFrame, arrived: SnapshotTable) -> DataFrame:
+    """The batch's bookings that are not in ``arrived`` yet, each entry_id once; resent copies are dropped.
+
+    ``arrived`` holds the entry_id and recorded_ts of earlier batches' bookings.
+    A copy is recorded within ``RESENT_DAYS`` of its booking, so only that part
+    is read, and a booking counts however late it arrives.
+    """
+    # Dealt out by id first, so that each row is moved and sorted once.
+    once = batch.repartition("entry_id").dropDuplicates(["entry_id"])
+    snap = arrived.snapshot()
+    if snap is None:
+        return once
+    at = F.col("recorded_ts")
+    first, last, undated = batch.agg(F.min(at), F.max(at), F.count_if(at.isNull())).first()
+    known = arrived.read(snap)
+    if first is not None and not undated:
+        margin = dt.timedelta(days=RESENT_DAYS)
+        lo, hi = (F.lit(str(t)).cast("timestamp_ntz") for t in (first - margin, last + margin))
+        known = known.where(at.isNull() | at.between(lo, hi))
+    return once.join(known.select("entry_id"), "entry_id", "left_anti").select(batch.columns)
+
+
+def remember(arrived: SnapshotTable, batch: DataFrame, batch_id: int) -> None:
+    """Store which bookings a batch brought, after all that it leads to is committed."""
+    append_once(arrived, batch.select("entry_id", "recorded_ts"), batch_id)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each entry_id once: its first arrival; resent copies are dropped.
 
@@ -313,35 +345,42 @@ def stream_operator_overtime_alerts(
 
 # --- operator sessions ------------------------------------------------------------------
 
-SESSION_BUCKETS = 64
-
 
 def stream_operator_sessions(spark: SparkSession, folder: str, out: str, gap_hours: int = 2, files_per_batch: int = 1) -> DataFrame:
     """Session windows of each operator's bookings, merged as bookings arrive.
 
-    A batch's bookings form sessions of their own, which are merged with the
-    stored ones within the gap. A late booking that bridges two sessions joins
-    them, so the result does not depend on how the stream was batched, and a
-    batch costs its own bookings and the sessions of the buckets it touches.
+    A batch's bookings form sessions by day, which are merged with each other and
+    the stored ones within the gap. A late booking that bridges two sessions joins
+    them, so the result does not depend on how the stream was batched. Sessions
+    are stored by the month they start in, and a batch replaces only the months
+    with sessions that its own can reach.
     """
     result = SnapshotTable(spark, f"{out}/sessions", partitioned=True)
-    bucket = F.pmod(F.xxhash64("operator_id"), F.lit(SESSION_BUCKETS))
+    arrived = SnapshotTable(spark, f"{out}/arrived")
     gap = gap_hours * 3600
-    stream = first_arrivals(booking_stream(spark, folder, files_per_batch)).where(
+    reach = F.make_dt_interval(secs=F.lit(gap))
+    month = F.trunc("session_start", "month")
+    stream = booking_stream(spark, folder, files_per_batch).where(
         (F.col("company_id") == DEFAULT.company_id) & F.col("operator_id").isNotNull()
-    ).select("operator_id", "entry_id", "entry_ts", "minutes")
+    ).select("operator_id", "entry_id", "entry_ts", "minutes", "recorded_ts")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        if batch_id <= committed_batch(result):
+        if batch_id <= committed_batch(arrived):
             return
-        df = df.persist()
-        touched = [str(r[0]) for r in df.select(bucket).distinct().collect()]
-        found = sessions(df, ["operator_id"], "entry_ts", "entry_id", gap, "minutes")
-        snap = result.snapshot()
-        if snap:
-            found = merge_sessions(result.read(snap, touched).unionByName(found), ["operator_id"], gap)
-        result.replace_parts(found, bucket, touched, label=str(batch_id))
-        df.unpersist()
+        if batch_id > committed_batch(result):
+            around = F.explode(F.array(F.trunc(F.col("entry_ts") - reach, "month"), F.trunc(F.col("entry_ts") + reach, "month")))
+            months = {r[0] for r in df.select(around).distinct().collect() if r[0] is not None}
+            found = day_sessions(new_bookings(df, arrived), ["operator_id"], "entry_ts", "entry_id", gap, "minutes")
+            snap = result.snapshot()
+            if snap:
+                # A stored session may reach into these months from an earlier one.
+                until = F.trunc(F.col("session_end") + reach, "month")
+                over = result.read(snap).where((until > month) & (until >= F.lit(min(months, default=None))))
+                months |= {r[0] for r in over.select(month).distinct().collect()}
+                found = result.read(snap, map(str, months)).unionByName(found)
+            merged = merge_sessions(found, ["operator_id"], gap)
+            result.replace_parts(merged, month, [str(m) for m in months], label=str(batch_id))
+        remember(arrived, df, batch_id)
 
     run_to_end(stream, handle, f"{out}/_checkpoint")
     return result.read().select("operator_id", "session_start", "session_end", "entries", "minutes")

@@ -67,3 +67,13 @@ def test_first_booking_raises_the_only_alert_of_its_order(spark, tmp_path):
         _deliver(spark, inp, rows)
         alerts = bookings.stream_first_booking_alerts(spark, inp, out, steps, orders)
     assert [(r.work_order_id, r.work_order_no, r.entry_id, r.entry_ts.hour) for r in alerts.collect()] == [(50, "000123", 1, 8)]
+
+
+def _keeps_no_state(out):
+    return not (out / "_checkpoint" / "state").exists()
+
+
+def test_sessions_keep_no_growing_state(spark, tmp_path):
+    _deliver(spark, str(tmp_path / "in"), DELIVERIES[0])
+    assert bookings.stream_operator_sessions(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 2
+    assert _keeps_no_state(tmp_path / "out")
