@@ -216,46 +216,41 @@ def stream_daily_bookings(spark: SparkSession, folder: str, out: str, late_after
 def stream_workstation_hours(spark: SparkSession, folder: str, out: str, steps: DataFrame, files_per_batch: int = 1) -> DataFrame:
     """One-hour tumbling windows of bookings per workstation, updated in place as late rows arrive.
 
-    The windowed aggregate keeps its state in Spark's state store (no
-    watermark on entry_ts, so no booking is dropped for lateness) and emits
-    changed windows in update mode; each batch's updates replace those
-    windows in the stored table.
+    Each batch appends its bookings with their workstation and window, then
+    the months it books on are counted anew from those and replaced in the
+    stored table. No booking is dropped for lateness, and no set of operators
+    is carried along per window.
     """
     result = SnapshotTable(spark, f"{out}/windows", partitioned=True)
+    booked = SnapshotTable(spark, f"{out}/booked")
     own_steps = steps.where(F.col("company_id") == DEFAULT.company_id).select("step_id", "workstation")
-    stream = first_arrivals(booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == DEFAULT.company_id))
-    windows = (
-        stream.join(own_steps, "step_id")
-        .groupBy("workstation", F.window("entry_ts", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("bookings"),
-            F.sum("minutes").alias("minutes"),
-            F.collect_set("operator_id").alias("__ops"),
-        )
-        .select(
-            "workstation", F.col("w.start").cast("timestamp_ntz").alias("window_start"), "bookings", "minutes",
-            F.size("__ops").cast("bigint").alias("operators"),
-        )
+    stream = booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == DEFAULT.company_id).select(
+        "entry_id", "step_id", "operator_id", "entry_ts", "minutes", "recorded_ts"
     )
+    month = F.trunc("window_start", "month")
 
     def handle(df: DataFrame, batch_id: int) -> None:
         if batch_id <= committed_batch(result):
             return
-        df = df.persist()
-        months = [r[0] for r in df.select(F.trunc("window_start", "month").cast("string")).distinct().collect()]
-        snap = result.snapshot()
-        in_months = result.read(snap, months) if snap else df.limit(0)
-        updated = df.select("workstation", "window_start").withColumn("__upd", F.lit(1))
-        kept = in_months.alias("s").join(
-            updated.alias("u"),
-            F.col("s.workstation").eqNullSafe(F.col("u.workstation")) & (F.col("s.window_start") == F.col("u.window_start")),
-            "left_anti",
+        if batch_id > committed_batch(booked):
+            placed = new_bookings(df, booked).join(own_steps, "step_id").select(
+                "entry_id", "recorded_ts", "workstation", F.window("entry_ts", "1 hour")["start"].cast("timestamp_ntz").alias("window_start"),
+                "operator_id", "minutes",
+            )
+            booked.append(placed, label=str(batch_id))
+        months = [r[0] for r in df.select(F.trunc("entry_ts", "month")).distinct().collect() if r[0] is not None]
+        start = F.col("window_start")
+        counted = booked.read()
+        if months:
+            # The bounds let the scan pass over files of other times.
+            end = (max(months) + dt.timedelta(days=31)).replace(day=1)
+            counted = counted.where((start >= F.lit(min(months)).cast("timestamp_ntz")) & (start < F.lit(end).cast("timestamp_ntz")))
+        windows = counted.where(month.isin(months)).groupBy("workstation", "window_start").agg(
+            F.count(F.lit(1)).alias("bookings"), F.sum("minutes").alias("minutes"), F.count_distinct("operator_id").alias("operators")
         )
-        # Only the months holding an updated window are rewritten.
-        result.replace_parts(kept.unionByName(df), F.trunc("window_start", "month"), months, label=str(batch_id))
-        df.unpersist()
+        result.replace_parts(windows, month, [str(m) for m in months], label=str(batch_id))
 
-    run_to_end(windows, handle, f"{out}/_checkpoint", output_mode="update")
+    run_to_end(stream, handle, f"{out}/_checkpoint")
     return result.read()
 
 

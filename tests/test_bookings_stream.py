@@ -69,6 +69,11 @@ def test_first_booking_raises_the_only_alert_of_its_order(spark, tmp_path):
     assert [(r.work_order_id, r.work_order_no, r.entry_id, r.entry_ts.hour) for r in alerts.collect()] == [(50, "000123", 1, 8)]
 
 
+def _steps_and_orders(spark):
+    steps = spark.createDataFrame([(5, 1, 50, 10, "saw")], ERP_SCHEMAS["process_steps"])
+    return steps, spark.createDataFrame([(50, 1, "000123", None, None, None, None)], ERP_SCHEMAS["work_orders"])
+
+
 def _keeps_no_state(out):
     return not (out / "_checkpoint" / "state").exists()
 
@@ -77,3 +82,11 @@ def test_sessions_keep_no_growing_state(spark, tmp_path):
     _deliver(spark, str(tmp_path / "in"), DELIVERIES[0])
     assert bookings.stream_operator_sessions(spark, str(tmp_path / "in"), str(tmp_path / "out")).count() == 2
     assert _keeps_no_state(tmp_path / "out")
+
+
+def test_hourly_windows_keep_no_growing_state(spark, tmp_path):
+    for rows in DELIVERIES[:2]:
+        _deliver(spark, str(tmp_path / "in"), rows)
+    found = bookings.stream_workstation_hours(spark, str(tmp_path / "in"), str(tmp_path / "out"), _steps_and_orders(spark)[0])
+    assert sorted((r.window_start.hour, r.bookings, r.operators) for r in found.collect()) == [(8, 1, 1), (10, 1, 1), (12, 1, 1)]
+    assert _keeps_no_state(tmp_path / "out")
