@@ -150,25 +150,32 @@ def stream_enrich(spark: SparkSession, folder: str, out: str, steps: DataFrame,
     """Bookings of the company joined to step and work order; others quarantined with a reason."""
     enriched = SnapshotTable(spark, f"{out}/enriched")
     quarantine = SnapshotTable(spark, f"{out}/quarantine")
-    context = step_context(spark, steps, work_orders)
-    stream = first_arrivals(booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == DEFAULT.company_id))
-    joined = stream.join(context, "step_id", "left")
+    arrived = SnapshotTable(spark, f"{out}/arrived")
+    context = step_context(spark, steps, work_orders).persist()
+    stream = booking_stream(spark, folder, files_per_batch).where(F.col("company_id") == DEFAULT.company_id).select(
+        "entry_id", "entry_ts", "minutes", "operator_id", "step_id", "recorded_ts"
+    )
     reason = (
         F.when(F.col("work_order_id").isNull() & F.col("__other").isNotNull() & F.col("seq").isNull(), F.lit("step_other_company"))
         .when(F.col("seq").isNull(), F.lit("no_step"))
         .when(F.col("__wo").isNull(), F.lit("no_work_order"))
     )
-    tagged = joined.withColumn("reason", reason)
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        good = df.where(F.col("reason").isNull()).select(
+        if batch_id <= committed_batch(arrived):
+            return
+        tagged = new_bookings(df, arrived).join(context, "step_id", "left").withColumn("reason", reason).persist()
+        good = tagged.where(F.col("reason").isNull()).select(
             "entry_id", "entry_ts", "minutes", "operator_id", "step_id", "seq", "workstation", "work_order_id", "work_order_no"
         )
-        bad = df.where(F.col("reason").isNotNull()).select("entry_id", "step_id", "reason")
+        bad = tagged.where(F.col("reason").isNotNull()).select("entry_id", "step_id", "reason")
         append_once(enriched, good, batch_id)
         append_once(quarantine, bad, batch_id)
+        remember(arrived, df, batch_id)
+        tagged.unpersist()
 
-    run_to_end(tagged, handle, f"{out}/_checkpoint")
+    run_to_end(stream, handle, f"{out}/_checkpoint")
+    context.unpersist()
     return enriched.read()
 
 

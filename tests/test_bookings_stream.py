@@ -90,3 +90,11 @@ def test_hourly_windows_keep_no_growing_state(spark, tmp_path):
     found = bookings.stream_workstation_hours(spark, str(tmp_path / "in"), str(tmp_path / "out"), _steps_and_orders(spark)[0])
     assert sorted((r.window_start.hour, r.bookings, r.operators) for r in found.collect()) == [(8, 1, 1), (10, 1, 1), (12, 1, 1)]
     assert _keeps_no_state(tmp_path / "out")
+
+
+def test_enrichment_keeps_no_growing_state(spark, tmp_path):
+    for rows in DELIVERIES[:2]:
+        _deliver(spark, str(tmp_path / "in"), rows)
+    found = bookings.stream_enrich(spark, str(tmp_path / "in"), str(tmp_path / "out"), *_steps_and_orders(spark))
+    assert sorted(r.entry_id for r in found.collect()) == [1, 2, 3]
+    assert _keeps_no_state(tmp_path / "out")
