@@ -108,23 +108,15 @@ def append_once(table: SnapshotTable, df: DataFrame, batch_id: int) -> None:
 def stream_dedupe(spark: SparkSession, folder: str, out: str, files_per_batch: int = 1) -> DataFrame:
     """Append each booking's first arrival to a clean table; returns the table.
 
-    A resent copy repeats its booking in every column, ``recorded_ts``
-    included. So the clean table is stored by recording day, and a batch is
-    compared only with the days its own rows were recorded on: nothing else
-    has to be remembered, and a booking counts however late it arrives.
+    The clean table itself tells which bookings have arrived: a batch is
+    compared with the part of it recorded about the same time, so nothing else
+    has to be remembered.
     """
-    clean = SnapshotTable(spark, f"{out}/clean", partitioned=True)
-    day = F.to_date("recorded_ts")
+    clean = SnapshotTable(spark, f"{out}/clean")
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        snap = clean.snapshot()
-        if batch_id <= committed_batch(clean):
-            return
-        arrived = df.dropDuplicates(["entry_id"])
-        if snap is not None:
-            days = [r[0] for r in df.select(day.cast("string")).distinct().collect()]
-            arrived = arrived.join(clean.read(snap, days).select("entry_id"), "entry_id", "left_anti").select(df.columns)
-        clean.append(arrived, label=str(batch_id), part_value=day)
+        if batch_id > committed_batch(clean):
+            clean.append(new_bookings(df, clean), label=str(batch_id))
 
     run_to_end(booking_stream(spark, folder, files_per_batch), handle, f"{out}/_checkpoint")
     return clean.read()

@@ -98,3 +98,9 @@ def test_enrichment_keeps_no_growing_state(spark, tmp_path):
     found = bookings.stream_enrich(spark, str(tmp_path / "in"), str(tmp_path / "out"), *_steps_and_orders(spark))
     assert sorted(r.entry_id for r in found.collect()) == [1, 2, 3]
     assert _keeps_no_state(tmp_path / "out")
+
+
+def test_clean_table_has_no_file_for_each_recording_day(spark, tmp_path):
+    _deliver(spark, str(tmp_path / "in"), [_booking(i, 8, (1 + i // 28, 1 + i % 28)) for i in range(84)])
+    clean = bookings.stream_dedupe(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert clean.count() == 84 and len(clean.inputFiles()) < 84
