@@ -182,30 +182,30 @@ def stream_daily_bookings(spark: SparkSession, folder: str, out: str, late_after
     """
     totals = SnapshotTable(spark, f"{out}/totals")
     late_table = SnapshotTable(spark, f"{out}/late")
-    stream = first_arrivals(booking_stream(spark, folder, files_per_batch)).withColumn(
-        "__late", F.col("recorded_ts") > F.col("entry_ts") + F.make_dt_interval(days=F.lit(late_after_days))
-    )
+    arrived = SnapshotTable(spark, f"{out}/arrived")
+    is_late = F.col("recorded_ts") > F.col("entry_ts") + F.make_dt_interval(days=F.lit(late_after_days))
     keys = ["company_id", "entry_date"]
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        append_once(late_table, df.where("__late").drop("__late"), batch_id)
-        if batch_id <= committed_batch(totals):
-            df.unpersist()
+        if batch_id <= committed_batch(arrived):
             return
-        partial = df.groupBy("company_id", F.to_date("entry_ts").alias("entry_date")).agg(
-            F.count_if(~F.col("__late")).alias("bookings"),
-            F.coalesce(F.sum(F.when(~F.col("__late"), F.col("minutes"))), F.lit(0)).alias("minutes"),
-            F.count_if(F.col("__late")).alias("late_rows"),
-        )
-        stored = totals.read() if totals.snapshot() else partial.limit(0)
-        merged = stored.unionByName(partial).groupBy(*keys).agg(
-            F.sum("bookings").alias("bookings"), F.sum("minutes").alias("minutes"), F.sum("late_rows").alias("late_rows")
-        )
-        totals.overwrite(merged, label=str(batch_id))
-        df.unpersist()
+        append_once(late_table, new_bookings(df.where(is_late), arrived), batch_id)
+        if batch_id > committed_batch(totals):
+            # The totals need no text, which would make it dearer to drop copies.
+            new = new_bookings(df.select("entry_id", "company_id", "entry_ts", "minutes", "recorded_ts"), arrived).withColumn("__late", is_late)
+            partial = new.groupBy("company_id", F.to_date("entry_ts").alias("entry_date")).agg(
+                F.count_if(~F.col("__late")).alias("bookings"),
+                F.coalesce(F.sum(F.when(~F.col("__late"), F.col("minutes"))), F.lit(0)).alias("minutes"),
+                F.count_if(F.col("__late")).alias("late_rows"),
+            )
+            stored = totals.read() if totals.snapshot() else partial.limit(0)
+            merged = stored.unionByName(partial).groupBy(*keys).agg(
+                F.sum("bookings").alias("bookings"), F.sum("minutes").alias("minutes"), F.sum("late_rows").alias("late_rows")
+            )
+            totals.overwrite(merged, label=str(batch_id))
+        remember(arrived, df, batch_id)
 
-    run_to_end(stream, handle, f"{out}/_checkpoint")
+    run_to_end(booking_stream(spark, folder, files_per_batch), handle, f"{out}/_checkpoint")
     return totals.read()
 
 

@@ -100,6 +100,14 @@ def test_enrichment_keeps_no_growing_state(spark, tmp_path):
     assert _keeps_no_state(tmp_path / "out")
 
 
+def test_daily_totals_keep_no_growing_state(spark, tmp_path):
+    for rows in DELIVERIES[:2]:
+        _deliver(spark, str(tmp_path / "in"), rows)
+    found = bookings.stream_daily_bookings(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert [(r.bookings, r.minutes, r.late_rows) for r in found.collect()] == [(1, 10, 2)]
+    assert _keeps_no_state(tmp_path / "out")
+
+
 def test_clean_table_has_no_file_for_each_recording_day(spark, tmp_path):
     _deliver(spark, str(tmp_path / "in"), [_booking(i, 8, (1 + i // 28, 1 + i % 28)) for i in range(84)])
     clean = bookings.stream_dedupe(spark, str(tmp_path / "in"), str(tmp_path / "out"))
