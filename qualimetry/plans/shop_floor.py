@@ -23,8 +23,12 @@ from qualimetry.sources.erp import ErpSource
 
 
 def unique_entries(entries: DataFrame) -> DataFrame:
-    """One row per entry_id; resent copies are equal rows, so any one of them is the booking."""
-    return entries.dropDuplicates(["entry_id"])
+    """One row per entry_id; resent copies are equal rows, so any one of them is the booking.
+
+    Few bookings have copies, so they are dealt out by id before copies are
+    looked for: a task that reads a file need not hold all its ids.
+    """
+    return entries.repartition("entry_id").dropDuplicates(["entry_id"])
 
 
 def dedupe_time_entries_df(src: ErpSource) -> DataFrame:
@@ -174,18 +178,26 @@ def daily_minutes_anomalies(spark: SparkSession, source: str, days: int = 28, si
     ).select("workstation", "entry_date", "minutes", "baseline_mean", "baseline_std")
 
 
-def work_order_activity(spark: SparkSession, source: str) -> DataFrame:
-    """Per work order (structural included): first and last booking, bookings, minutes, days, operators.
+def step_activity(bookings: DataFrame) -> DataFrame:
+    """Bookings reduced to one row per step, one per step and day and one per step and operator.
 
-    Bookings are first reduced to (step, day, operator) rows, which keep
-    every distinct day and operator, before the joins to steps and orders.
+    A catch-all step has no more rows than it has days and operators, not one
+    for each pair of them.
     """
-    src = ErpSource(spark, source)
-    entries = unique_entries(src.company("time_entries"))
-    reduced = entries.groupBy("step_id", F.to_date("entry_ts").alias("__day"), "operator_id").agg(
+    totals = unique_entries(bookings).groupBy("step_id").agg(
         F.min("entry_ts").alias("__first"), F.max("entry_ts").alias("__last"),
         F.count(F.lit(1)).alias("__n"), F.sum("minutes").alias("__m"),
     )
+    # Copies add no day and no operator.
+    days = bookings.select("step_id", F.to_date("entry_ts").alias("__day")).distinct()
+    operators = bookings.select("step_id", "operator_id").distinct()
+    return totals.unionByName(days, allowMissingColumns=True).unionByName(operators, allowMissingColumns=True)
+
+
+def work_order_activity(spark: SparkSession, source: str) -> DataFrame:
+    """Per work order (structural included): first and last booking, bookings, minutes, days, operators."""
+    src = ErpSource(spark, source)
+    reduced = step_activity(src.company("time_entries"))
     steps = src.company("process_steps").select("step_id", "work_order_id")
     wo = src.company("work_orders").select("work_order_id", "work_order_no")
     return (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from qualimetry.functions.measures import combine_partials, cost_to_revenue, finish_measures, nc_partials, closed_partials, revenue_partials
 from qualimetry.functions.text import is_production_order, norm_key, not_excluded_segment, parse_cost, parse_int_text
 from qualimetry.operators.nonconformities import derive_nc_columns
+from qualimetry.plans.shop_floor import step_activity
 
 NC_SCHEMA = (
     "nc_id bigint, opened_ts timestamp_ntz, concluded_ts timestamp_ntz, verified_ts timestamp_ntz, "
@@ -131,3 +132,9 @@ def test_rework_counts_negative_not_zero(spark):
     assert row.rework_count == 2 and row.rework_share == 0.5
     assert row.avg_severity == 2.0 and row.avg_urgency == 4.0 and row.open_count == 2
     assert row.rework_cost_to_revenue == math.inf
+
+
+def test_a_step_has_a_row_per_day_and_operator_not_per_pair(spark):
+    rows = [(10 * d + o, 5, o, ts(f"2024-01-0{d} 08:00"), 10) for d in range(1, 7) for o in range(8)]
+    bookings = spark.createDataFrame(rows, "entry_id bigint, step_id bigint, operator_id bigint, entry_ts timestamp_ntz, minutes int")
+    assert step_activity(bookings).count() == 1 + 6 + 8
