@@ -41,6 +41,15 @@ def _split(df: DataFrame, holdout_every: int) -> tuple[DataFrame, DataFrame]:
     return df.where(~held), df.where(held)
 
 
+def for_training(examples: DataFrame) -> DataFrame:
+    """The examples in at most one partition per core.
+
+    Every step of an optimiser sends partial gradients, as long as the feature
+    vector, to the driver; their number grows with that of the partitions.
+    """
+    return examples.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+
+
 def save_model(spark: SparkSession, model, metrics: dict, job: str, target: str | None) -> str:
     out = target or new_run_dir(spark, job)
     model.write().save(f"{out}/model")
@@ -70,7 +79,7 @@ def nc_family_text_classifier(
     ]).fit(train)
     logistic = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=50)
     grid = [0.03, 1.0, 30.0]
-    prepared = features.transform(indexer.transform(train))
+    prepared = for_training(features.transform(indexer.transform(train)))
     search = CrossValidator(
         estimator=logistic,
         estimatorParamMaps=ParamGridBuilder().addGrid(logistic.regParam, grid).build(),
@@ -147,7 +156,7 @@ def nc_rework_classifier(
         evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss"),
         numFolds=3,
         seed=17,
-    ).fit(pipeline.transform(train))
+    ).fit(for_training(pipeline.transform(train)))
     model = PipelineModel(stages=list(pipeline.stages) + [search.bestModel])
     p = vector_to_array(F.col("probability"))[1]
     scored = model.transform(held).select(

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qualimetry.functions.text import is_structural, norm_key
-from qualimetry.plans.learning import save_model
+from qualimetry.plans.learning import for_training, save_model
 from qualimetry.plans.storage import new_run_dir
 from qualimetry.sources.erp import ErpSource
 
@@ -87,9 +87,9 @@ def work_order_nc_risk(
     loss = MulticlassClassificationEvaluator(labelCol="label", metricName="logLoss")
     days = known.select(F.unix_date(F.to_date("created_ts")).alias("day"))
     border = F.date_from_unix_date(F.lit(int(days.approxQuantile("day", [0.75], 0.001)[0])))
-    first, last = (hasher.transform(known.where(part)) for part in (created < border, created >= border))
+    first, last = (for_training(hasher.transform(known.where(part))) for part in (created < border, created >= border))
     strength = min((30.0, 3.0, 0.3, 0.03), key=lambda s: loss.evaluate(logistic.copy({logistic.regParam: s}).fit(first).transform(last)))
-    model: PipelineModel = Pipeline(stages=[hasher, logistic.setRegParam(strength)]).fit(known)
+    model: PipelineModel = Pipeline(stages=[hasher, logistic.setRegParam(strength)]).fit(for_training(known))
 
     predicted = model.transform(scored)
     rate = known.agg(F.avg("label")).first()[0]

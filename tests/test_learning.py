@@ -56,3 +56,8 @@ def test_forecast_shape(spark):
         by_segment.setdefault(r.segment, []).append(r)
     assert all(len(v) == 3 for v in by_segment.values())
     assert all(r.forecast_ncs >= 0 for r in rows)
+
+
+def test_training_rows_lie_in_no_more_partitions_than_cores(spark):
+    rows = learning.for_training(spark.range(1000).repartition(200))
+    assert rows.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism and rows.count() == 1000
